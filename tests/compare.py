@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 
@@ -81,13 +82,40 @@ def rows_equal(left: list, right: list, bag_columns: tuple = ()) -> None:
         assert close(x, y), f"rows differ:\n  spark:  {x}\n  duckdb: {y}"
 
 
-def assert_matches_sql(df, folder: str, name: str, bag_columns: tuple = ()) -> int:
-    """Compare a Spark DataFrame with the reference SQL of ``name``; return the row count."""
+def _parse_json_columns(rows, positions):
+    out = []
+    for r in rows:
+        t = list(r)
+        for i in positions:
+            if t[i] is not None:
+                t[i] = _freeze(json.loads(t[i]))
+        out.append(tuple(t))
+    return out
+
+
+def _freeze(v):
+    if isinstance(v, dict):
+        return tuple(sorted((k, _freeze(x)) for k, x in v.items()))
+    if isinstance(v, list):
+        return tuple(_freeze(x) for x in v)
+    if isinstance(v, int) and not isinstance(v, bool):
+        return float(v)
+    return v
+
+
+def assert_matches_sql(df, folder: str, name: str, bag_columns: tuple = (), json_columns: tuple = ()) -> int:
+    """Compare a Spark DataFrame with the reference SQL of ``name``; return the row count.
+
+    ``json_columns`` hold JSON text and compare as parsed values.
+    """
     con = duck(folder)
     rel = con.execute(reference_sql.load(name))
     expected = rel.fetchall()
     columns = [d[0] for d in rel.description]
     assert df.columns == columns, f"columns differ: {df.columns} vs {columns}"
     got = df.collect()
+    if json_columns:
+        got = _parse_json_columns(got, json_columns)
+        expected = _parse_json_columns(expected, json_columns)
     rows_equal(got, expected, bag_columns)
     return len(got)
