@@ -330,10 +330,10 @@ def cogroup_edges_with_sample(patents: DataFrame, edges: DataFrame) -> DataFrame
     """Per sampled id that cites something: the bag of its edges and of its patent lines."""
     bags = (edges_from_sample(patents, edges)
             .groupBy(F.col("citing").alias("patent"))
-            .agg(F.collect_list(F.struct("citing", "cited")).alias("edges")))
+            .agg(F.sort_array(F.collect_list(F.struct("citing", "cited"))).alias("edges")))
     lines = (sample_patents(patents)
              .groupBy(F.col("ipatent").alias("patent"))
-             .agg(F.collect_list("line_no").alias("lines")))
+             .agg(F.sort_array(F.collect_list("line_no")).alias("lines")))
     return bags.join(lines, "patent").select("patent", "edges", "lines")
 
 

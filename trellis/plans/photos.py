@@ -114,16 +114,20 @@ def parse_plate_reads(reads: DataFrame) -> DataFrame:
     return reads.select("seq", likely_plates("payload").alias("plates")).dropDuplicates(["seq"])
 
 
-def photo_sightings(uploads: DataFrame, reads: DataFrame) -> DataFrame:
-    """One row per kept plate candidate of each accepted message."""
-    photos = accepted_uploads(uploads)
-    plates = parse_plate_reads(reads)
+def sightings_of(photos: DataFrame, plates: DataFrame) -> DataFrame:
+    """Sightings of accepted photos (seq, filename, digest) given parsed plates (seq, plates)."""
     return (photos.join(plates, "seq")
-            .select("seq", "name", "digest", F.posexplode("plates").alias("pos", "p"))
+            .select("seq", sanitize_filename("filename").alias("name"), "digest",
+                    F.posexplode("plates").alias("pos", "p"))
             .select("seq", "name", "digest", F.col("pos").cast("int").alias("pos"),
                     F.col("p.plate").alias("plate"), F.col("p.confidence").alias("confidence")))
 
 
+def photo_sightings(uploads: DataFrame, reads: DataFrame) -> DataFrame:
+    """One row per kept plate candidate of each accepted message."""
+    return sightings_of(accepted_messages(uploads).select("seq", "filename", "digest"), parse_plate_reads(reads))
+
+
 def index_pushes(sightings: DataFrame) -> DataFrame:
     """The four list pushes of each sighting: store, list_key, value, confidence, seq, pos."""
     no_conf = F.lit(None).cast("double")

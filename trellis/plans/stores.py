@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from trellis.functions.photos import json_object
 from trellis.operators.lists import as_arrays, list_slice, renumber
 from trellis.plans import photos as P
-from trellis.session import run_folder
 from trellis.sources.tables import read_table
 
 # Route name -> the store it reads.
@@ -177,6 +176,5 @@ def run_serve_lookup_requests(spark, folder):
 
 def run_lookups_after_indexing(spark, folder):
     requests, stored = _req(spark, folder)
-    run_folder(spark, "lookups_after_indexing")
     return lookups_after_indexing(requests, read_table(spark, folder, "photo_uploads"),
                                   read_table(spark, folder, "plate_reads"), stored)
