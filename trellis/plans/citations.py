@@ -326,6 +326,15 @@ def sample_subgraph(patents: DataFrame, edges: DataFrame) -> DataFrame:
     return edges_from_sample(patents, edges).unionByName(edges_to_sample(patents, edges))
 
 
+def subgraph_of(ids: DataFrame, edges: DataFrame) -> DataFrame:
+    """The same bag union for an explicit id set (column ``ipatent``)."""
+    ids = ids.select("ipatent").distinct()
+    from_ids = edges.join(ids.withColumnRenamed("ipatent", "citing"), "citing", "left_semi")
+    to_ids = (edges.where(F.col("citing").isNotNull())
+              .join(ids.withColumnRenamed("ipatent", "cited"), "cited", "left_semi"))
+    return from_ids.select("citing", "cited").unionByName(to_ids.select("citing", "cited"))
+
+
 def cogroup_edges_with_sample(patents: DataFrame, edges: DataFrame) -> DataFrame:
     """Per sampled id that cites something: the bag of its edges and of its patent lines."""
     bags = (edges_from_sample(patents, edges)
