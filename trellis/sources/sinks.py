@@ -23,10 +23,19 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
      .csv(path))
 
 
+# What the CSV parser hands back for an unquoted empty field when reading, so
+# that it (null) stays apart from a quoted empty field (the empty string).
+_UNQUOTED_EMPTY = "\u0000"
+
+
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
-    """Read back what ``write_delimited`` wrote, with the declared schema."""
+    """Read back what ``write_delimited`` wrote, with the declared schema.
+
+    An empty field reads as null and a quoted empty field as the empty string.
+    """
     return (spark.read.schema(schema).option("header", "false").option("sep", sep)
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .option("nullValue", _UNQUOTED_EMPTY)
             .option("mode", "FAILFAST").csv(path))
 
 

@@ -115,7 +115,7 @@ def read_fan_out(spark: SparkSession, out_dir: str, subscribers: list[str] = SUB
 # --------------------------------------------------------------------------
 
 
-def _message_stream(stream: DataFrame) -> DataFrame:
+def message_stream(stream: DataFrame) -> DataFrame:
     """Every message once, bytes already reduced to digest and GPS fields."""
     narrow = stream.select("seq", "filename", has_allowed_extension("filename").alias("accepted"),
                            rejection_reason("filename").alias("reason"),
@@ -123,7 +123,7 @@ def _message_stream(stream: DataFrame) -> DataFrame:
     return with_gps_fields(narrow).dropDuplicates(["seq"])
 
 
-def _index_batch_writer(reads: DataFrame, out_dir: str, with_side_tables: bool):
+def index_batch_writer(reads: DataFrame, out_dir: str, with_side_tables: bool):
     plates = P.parse_plate_reads(reads)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -151,8 +151,8 @@ def stream_index_updates(stream: DataFrame, reads: DataFrame, out_dir: str, chec
     With ``with_side_tables`` each batch also writes the geotags of its
     accepted photos and its rejected uploads.
     """
-    writer = (_message_stream(stream).writeStream
-              .foreachBatch(_index_batch_writer(reads, out_dir, with_side_tables))
+    writer = (message_stream(stream).writeStream
+              .foreachBatch(index_batch_writer(reads, out_dir, with_side_tables))
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
