@@ -9,7 +9,7 @@ import os
 import duckdb
 from pyspark.sql import Row
 
-from trellis.plans import reference_sql
+from trellis.plans import expected
 
 TABLES = ["patent_records", "citation_edges", "kv_lines", "kv_cache", "photo_uploads", "plate_reads",
           "stored_lists", "lookup_requests"]
@@ -104,12 +104,12 @@ def _freeze(v):
 
 
 def assert_matches_sql(df, folder: str, name: str, bag_columns: tuple = (), json_columns: tuple = ()) -> int:
-    """Compare a Spark DataFrame with the reference SQL of ``name``; return the row count.
+    """Compare a Spark DataFrame with the expected SQL of ``name``; return the row count.
 
     ``json_columns`` hold JSON text and compare as parsed values.
     """
     con = duck(folder)
-    rel = con.execute(reference_sql.load(name))
+    rel = con.execute(expected.load(name))
     expected = rel.fetchall()
     columns = [d[0] for d in rel.description]
     assert df.columns == columns, f"columns differ: {df.columns} vs {columns}"

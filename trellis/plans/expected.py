@@ -1,4 +1,4 @@
-"""Reference SQL for the result tables, one ``sql/<name>.sql`` file per result.
+"""SQL statements of the result tables, one ``sql/<name>.sql`` file per result.
 
 Each file states in plain DuckDB SQL what a job returns, over views named after
 the input tables. The test suite runs it next to the Spark job and compares.
