@@ -9,7 +9,7 @@ import os
 import duckdb
 from pyspark.sql import Row
 
-from trellis.plans import expected
+from trellis.plans import expected as expected_sql
 
 TABLES = ["patent_records", "citation_edges", "kv_lines", "kv_cache", "photo_uploads", "plate_reads",
           "stored_lists", "lookup_requests"]
@@ -109,7 +109,7 @@ def assert_matches_sql(df, folder: str, name: str, bag_columns: tuple = (), json
     ``json_columns`` hold JSON text and compare as parsed values.
     """
     con = duck(folder)
-    rel = con.execute(expected.load(name))
+    rel = con.execute(expected_sql.load(name))
     expected = rel.fetchall()
     columns = [d[0] for d in rel.description]
     assert df.columns == columns, f"columns differ: {df.columns} vs {columns}"
