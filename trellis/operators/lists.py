@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trellis.session import ensure_checkpoint_dir
+
 # Rows of one key whose leading order value falls in the same range of this
 # width are numbered by one task.
 DEFAULT_BUCKET_WIDTH = 1 << 16
@@ -74,7 +76,7 @@ def newest_first_positions(first: DataFrame, keys: list[str], order: list[str],
 
 
 def push_if_absent(stored: DataFrame, pushes: DataFrame, order: list[str],
-                   bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                   bucket_width: int = DEFAULT_BUCKET_WIDTH, materialize: bool = True) -> DataFrame:
     """Merge pushes into stored lists, each value pushed to the head only when absent.
 
     ``stored``: (store, list_key, pos, value, confidence). ``pushes``: (store,
@@ -82,9 +84,16 @@ def push_if_absent(stored: DataFrame, pushes: DataFrame, order: list[str],
     applied in ascending ``order``. A value equals another when the text and
     the confidence are equal, null equal to null, counting values pushed
     earlier in the same merge. Stored repeats stay where they are.
+
+    The first-arrival table feeds several branches of the merge, so with
+    ``materialize`` it is checkpointed once (to ``spark.checkpoint.dir``)
+    rather than recomputed from the pushes by every branch.
     """
     keys = ["store", "list_key"]
     first = first_arrivals(pushes, keys, ["value", "confidence"], order)
+    if materialize:
+        ensure_checkpoint_dir(first.sparkSession)
+        first = first.checkpoint(eager=True)
     present = stored.select(*keys, "value", "confidence").distinct()
     cond = [first[k] == present[k] for k in (*keys, "value")] + [first["confidence"].eqNullSafe(present["confidence"])]
     new = first.join(present, cond, "left_anti")

@@ -1,7 +1,9 @@
 """Photo indexing: validate uploads, digest them, read plates, geotag, index.
 
 Uploads arrive as messages ``(seq, filename, content, sent_at)``; a message can
-be delivered twice (same seq, identical row). The upload step accepts a name
+be delivered twice, as an identical row with the same seq, so messages are
+de-duplicated with ``distinct()`` over the narrow projected columns: a hash
+aggregate with map-side partial aggregation. The upload step accepts a name
 only when the text after its last '.' is an allowed extension. Accepted photos
 are scanned for licence plates (recognizer output is parsed from JSON) and for
 EXIF GPS tags, and every likely plate becomes a *sighting*. Four lookup lists
@@ -48,7 +50,7 @@ def scan_photos(uploads: DataFrame) -> DataFrame:
     """One record per message (distinct seq): filename, digest, size, sent_at."""
     return (uploads.select("seq", "filename", content_digest("content").alias("digest"),
                            F.length("content").cast("bigint").alias("size"), "sent_at")
-            .dropDuplicates(["seq"]))
+            .distinct())
 
 
 def accepted_messages(uploads: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def accepted_messages(uploads: DataFrame) -> DataFrame:
     return (uploads.where(has_allowed_extension("filename"))
             .select("seq", "filename", content_digest("content").alias("digest"),
                     image_format("content").alias("format"), F.length("content").cast("bigint").alias("size"))
-            .dropDuplicates(["seq"]))
+            .distinct())
 
 
 def accepted_uploads(uploads: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def rejected_uploads(uploads: DataFrame) -> DataFrame:
     """Quarantine of messages refused for their name: seq, filename, reason."""
     return (uploads.where(~has_allowed_extension("filename"))
             .select("seq", "filename", rejection_reason("filename").alias("reason"))
-            .dropDuplicates(["seq"]))
+            .distinct())
 
 
 def sanitize_filenames(uploads: DataFrame) -> DataFrame:
@@ -79,7 +81,7 @@ def sanitize_filenames(uploads: DataFrame) -> DataFrame:
 def image_formats(uploads: DataFrame) -> DataFrame:
     """Format of each message's bytes (JPEG, PNG, GIF or null), whatever its name says."""
     return (uploads.select("seq", content_digest("content").alias("digest"), image_format("content").alias("format"))
-            .dropDuplicates(["seq"]))
+            .distinct())
 
 
 def duplicate_photo_content(uploads: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ def upload_receipts(uploads: DataFrame) -> DataFrame:
     ok = has_allowed_extension("filename")
     return (uploads.select("seq", F.when(ok, 200).otherwise(403).cast("int").alias("status"),
                            F.when(ok, json_object(digest=content_digest("content"))).alias("body"))
-            .dropDuplicates(["seq"]))
+            .distinct())
 
 
 def unreadable_uploads(uploads: DataFrame) -> DataFrame:
@@ -111,7 +113,7 @@ def unreadable_uploads(uploads: DataFrame) -> DataFrame:
 
 def parse_plate_reads(reads: DataFrame) -> DataFrame:
     """Likely plates per read message: first result's candidates >= 85.0, in order."""
-    return reads.select("seq", likely_plates("payload").alias("plates")).dropDuplicates(["seq"])
+    return reads.select("seq", likely_plates("payload").alias("plates")).distinct()
 
 
 def sightings_of(photos: DataFrame, plates: DataFrame) -> DataFrame:
@@ -201,7 +203,7 @@ def photo_geotags(uploads: DataFrame) -> DataFrame:
     """Signed decimal latitude and longitude of every accepted message (null when unknown)."""
     decoded = (with_gps_fields(uploads.where(has_allowed_extension("filename"))
                                .select("seq", content_digest("content").alias("digest"), "content"))
-               .dropDuplicates(["seq"]))
+               .distinct())
     lat, lon = signed_coordinates("lat", "lat_ref", "lon", "lon_ref")
     return decoded.select("seq", "digest", lat.alias("lat"), lon.alias("lon"))
 
@@ -253,7 +255,7 @@ def recorded_recognitions(uploads: DataFrame, reads: DataFrame) -> DataFrame:
     """
     photos = (uploads.select("seq", content_digest("content").alias("digest"),
                              image_format("content").alias("format"))
-              .dropDuplicates(["seq"]))
+              .distinct())
     per_digest = photos.groupBy("digest").agg(F.max("format").alias("format"))
     payloads = (reads.where(F.col("payload").isNotNull()).join(photos.select("seq", "digest"), "seq")
                 .groupBy("digest").agg(F.min_by("payload", "seq").alias("payload")))

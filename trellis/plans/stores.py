@@ -57,9 +57,14 @@ def _lists(stored: DataFrame) -> DataFrame:
 
 
 def resolve_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each request with its store and the list under its argument (null when absent)."""
-    lists = _lists(stored)
+    """Each request with its store and the list under its argument (null when absent).
+
+    Only lists some request asks for are assembled: the stored entries are
+    semi-joined to the distinct requested (store, key) pairs first.
+    """
     keyed = requests.withColumn("store", route_store("route"))
+    wanted = keyed.select("store", F.col("arg").alias("list_key")).distinct()
+    lists = _lists(stored.join(wanted, ["store", "list_key"], "left_semi"))
     return keyed.join(lists, (keyed["store"] == lists["store"]) & (keyed["arg"] == lists["list_key"]), "left") \
         .select(keyed["*"], lists["entries"])
 
