@@ -96,3 +96,25 @@ def test_fan_out_subscribers_progress_independently(spark, sf001, parts, scratch
     accepted = P.accepted_messages(uploads).select("seq", "digest").collect()
     want = [(s, r["seq"], r["digest"]) for s in SP.SUBSCRIBERS for r in accepted]
     rows_equal(got, want)
+
+
+def test_photo_folder_batch_and_stream(spark, scratch):
+    from jpeg_maker import exif_jpeg, gps_block
+    from trellis.sources.photos import photo_file_stream, scan_photo_dir
+    folder = os.path.join(scratch, "incoming")
+    os.makedirs(folder)
+    jpeg = exif_jpeg(gps_block([(1, 1), (30, 1), (0, 1)], "N", [(2, 1), (0, 1), (0, 1)], "W"))
+    names = ["a b.jpg", "c+d.jpg", "x%20y.jpg", "notes.txt", "bad.JPG"]
+    for i, name in enumerate(names):
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(jpeg if name.endswith("jpg") else b"plain text")
+        os.utime(os.path.join(folder, name), (2_000_000, 2_000_000))  # all files share one modification time
+    batch = scan_photo_dir(spark, folder)
+    assert sorted(r["filename"] for r in batch.collect()) == sorted(names)
+    assert batch.select("seq").distinct().count() == len(names)
+    out, ckpt = os.path.join(scratch, "geo"), os.path.join(scratch, "geo-ckpt")
+    SP.stream_geotags(photo_file_stream(spark, folder), out, ckpt, message_key=["path"])
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == 4  # the rejected name is left out; same-instant files all stay
+    assert all(round(r["lat"], 6) == 1.5 and r["lon"] == -2.0 for r in rows if r["lat"] is not None)
+    assert sum(r["lat"] is not None for r in rows) == 3

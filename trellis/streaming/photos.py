@@ -50,11 +50,13 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return query
 
 
-def accepted_stream(stream: DataFrame) -> DataFrame:
-    """Accepted messages, each seq once: seq, filename, digest."""
+def accepted_stream(stream: DataFrame, message_key: list[str] = ("seq",)) -> DataFrame:
+    """Accepted messages, each once: seq, filename, digest (plus any key column)."""
+    keys = list(message_key)
+    extra = [k for k in keys if k not in ("seq", "filename")]
     return (stream.where(has_allowed_extension("filename"))
-            .select("seq", "filename", content_digest("content").alias("digest"))
-            .dropDuplicates(["seq"]))
+            .select("seq", "filename", content_digest("content").alias("digest"), *extra)
+            .dropDuplicates(keys))
 
 
 def sightings_stream(stream: DataFrame, reads: DataFrame) -> DataFrame:
@@ -62,12 +64,14 @@ def sightings_stream(stream: DataFrame, reads: DataFrame) -> DataFrame:
     return P.sightings_of(accepted_stream(stream), P.parse_plate_reads(reads))
 
 
-def geotag_stream(stream: DataFrame) -> DataFrame:
+def geotag_stream(stream: DataFrame, message_key: list[str] = ("seq",)) -> DataFrame:
     """Coordinates of each accepted message, EXIF decoded before de-duplication."""
+    keys = list(message_key)
+    extra = [k for k in keys if k != "seq"]
     decoded = with_gps_fields(stream.where(has_allowed_extension("filename"))
-                              .select("seq", content_digest("content").alias("digest"), "content"))
+                              .select("seq", *extra, content_digest("content").alias("digest"), "content"))
     lat, lon = signed_coordinates("lat", "lat_ref", "lon", "lon_ref")
-    return decoded.dropDuplicates(["seq"]).select("seq", "digest", lat.alias("lat"), lon.alias("lon"))
+    return decoded.dropDuplicates(keys).select("seq", *extra, "digest", lat.alias("lat"), lon.alias("lon"))
 
 
 def stream_photo_sightings(stream: DataFrame, reads: DataFrame, out_dir: str, checkpoint: str,
@@ -78,9 +82,10 @@ def stream_photo_sightings(stream: DataFrame, reads: DataFrame, out_dir: str, ch
     return _run(writer, available_now)
 
 
-def stream_geotags(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def stream_geotags(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
+                   message_key: list[str] = ("seq",)) -> StreamingQuery:
     """Continuously append the coordinates of accepted photos to a parquet table."""
-    writer = (geotag_stream(stream).writeStream.format("parquet")
+    writer = (geotag_stream(stream, message_key).writeStream.format("parquet")
               .option("path", out_dir).option("checkpointLocation", checkpoint).outputMode("append"))
     return _run(writer, available_now)
 
