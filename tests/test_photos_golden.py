@@ -234,3 +234,11 @@ def test_recorded_recognitions_one_per_digest(spark, sf001):
     read_digests = (reads.where(F.col("payload").isNotNull()).join(uploads, "seq")
                     .select(F.md5("content").alias("digest")).distinct())
     assert rec.where(F.col("payload").isNotNull()).count() == read_digests.count()
+
+
+def test_sanitized_name_collisions(spark):
+    # Made-up names: three spellings of one stored name, one rejected, one unique.
+    uploads = _uploads(spark, [(1, "café.jpg", b"1"), (2, "cafe.jpg", b"2"), (3, "../cafe.jpg", b"3"),
+                               (4, "cafe.JPG", b"4"), (5, "other.jpg", b"5"), (3, "../cafe.jpg", b"3")])
+    rows = [tuple(r) for r in P.sanitized_name_collisions(uploads).collect()]
+    assert rows == [("cafe.jpg", 3, 3, "../cafe.jpg", "café.jpg")]

@@ -19,7 +19,7 @@ splitting. No side is broadcast unless its size is proven small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trellis.functions.sampling import in_hash_sample
@@ -286,6 +286,22 @@ def self_citations(edges: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines")))
 
 
+def top_cited_patents(patents: DataFrame, edges: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` patents receiving the most citation lines, ties broken by the lower id.
+
+    Counts are per cited id over lines with a cited end; only ids in the patent
+    table rank, with the country, state and grant year of their last line.
+    Ordering with a limit plans as a per-partition top-k and one small merge.
+    """
+    received = (edges.where(F.col("cited").isNotNull())
+                .groupBy(F.col("cited").alias("ipatent")).agg(F.count(F.lit(1)).alias("received")))
+    records = last_wins(scan_patent_records(patents), "ipatent", "line_no", ["country", "postate", "gyear"])
+    top = (received.join(records, "ipatent")
+           .orderBy(F.col("received").desc(), F.col("ipatent").asc()).limit(k))
+    rank = F.row_number().over(Window.orderBy(F.col("received").desc(), F.col("ipatent").asc()))
+    return top.select(rank.alias("rank"), "ipatent", "received", "country", F.col("postate").alias("state"), "gyear")
+
+
 # --------------------------------------------------------------------------
 # Sampling and the sampled subgraph
 # --------------------------------------------------------------------------
@@ -509,3 +525,7 @@ def run_same_state_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_cogroup_edges_with_sample(spark: SparkSession, folder: str) -> DataFrame:
     return cogroup_edges_with_sample(*_inputs(spark, folder))
+
+
+def run_top_cited_patents(spark: SparkSession, folder: str) -> DataFrame:
+    return top_cited_patents(*_inputs(spark, folder))

@@ -78,6 +78,20 @@ def sanitize_filenames(uploads: DataFrame) -> DataFrame:
     return uploads.select("filename").distinct().select("filename", sanitize_filename("filename").alias("name"))
 
 
+def sanitized_name_collisions(uploads: DataFrame) -> DataFrame:
+    """Stored names that two or more different raw names of accepted uploads map to.
+
+    Photos under such names share one plates-by-name list. Per stored name:
+    the number of raw spellings and messages, and the first and last raw
+    spelling in byte order as examples.
+    """
+    photos = accepted_uploads(uploads)
+    return (photos.groupBy("name")
+            .agg(F.count_distinct("filename").alias("raw_names"), F.count(F.lit(1)).alias("messages"),
+                 F.min("filename").alias("first_raw"), F.max("filename").alias("last_raw"))
+            .where(F.col("raw_names") >= 2))
+
+
 def image_formats(uploads: DataFrame) -> DataFrame:
     """Format of each message's bytes (JPEG, PNG, GIF or null), whatever its name says."""
     return (uploads.select("seq", content_digest("content").alias("digest"), image_format("content").alias("format"))
@@ -368,3 +382,7 @@ def run_extract_exif(spark, folder):
 
 def run_recognize_plates(spark, folder):
     return recorded_recognitions(_uploads(spark, folder), _reads(spark, folder))
+
+
+def run_sanitized_name_collisions(spark, folder):
+    return sanitized_name_collisions(_uploads(spark, folder))
