@@ -144,3 +144,22 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, sf001, job):
     for node in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
     assert "PushedFilters" in plan
+
+
+@pytest.mark.parametrize("job", [C.enrich_citation_edges, C.state_pairs, C.dangling_citations])
+def test_salted_hot_key_joins_equal_plain_joins(spark, sf001, job):
+    """With a tiny per-task budget every frequently cited patent is salted; rows must not change."""
+    patents, edges = read_table(spark, sf001, "patent_records"), read_table(spark, sf001, "citation_edges")
+    plain = sorted(map(tuple, job(patents, edges).collect()), key=repr)
+    salted_df = job(patents, edges, rows_per_task=5)
+    assert "_salt" not in salted_df.columns
+    assert sorted(map(tuple, salted_df.collect()), key=repr) == plain
+
+
+def test_hot_keys_found_and_salted(spark, sf001):
+    from trellis.operators.skew import hot_keys
+    edges = C.scan_citation_edges(read_table(spark, sf001, "citation_edges"))
+    top = edges.groupBy("cited").count().orderBy(F.desc("count")).first()
+    hot = {r["cited"]: r["_salts"] for r in hot_keys(edges, "cited", rows_per_task=100).collect()}
+    assert top["cited"] in hot and hot[top["cited"]] == -(-top["count"] // 100)
+    assert all(s >= 2 for s in hot.values())

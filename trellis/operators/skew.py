@@ -1,0 +1,62 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A per-row lookup join (each edge with the state of its cited patent) cannot be
+pre-aggregated, and a shuffle join sends every row of one key to one task.
+``salted_lookup_join`` splits hot keys instead:
+
+1. one partial aggregate over the key column finds the keys with more than
+   ``rows_per_task`` rows, at most ``max_hot_keys`` of them (a bounded table,
+   broadcast to every task);
+2. each hot key gets ``ceil(rows / rows_per_task)`` salts; its rows take a salt
+   from a hash of their own columns (deterministic, so a recomputed task
+   produces the same rows) and its lookup rows are repeated once per salt;
+3. one shuffle join on (key, salt) then gives every task about
+   ``rows_per_task`` rows of a hot key. Other keys have salt 0 and join as usual.
+
+The result equals ``rows.join(lookup, key, how)`` exactly, duplicates in either
+side included.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of one key that one task should join at most.
+DEFAULT_ROWS_PER_TASK = 1_000_000
+
+# At most this many hot keys are salted; the hot-key table is broadcast.
+DEFAULT_MAX_HOT_KEYS = 10_000
+
+# Upper bound on the salts of one key.
+MAX_SALTS = 1 << 20
+
+
+def hot_keys(rows: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+             max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+    """(key, _salts) for the most frequent keys with more than ``rows_per_task`` rows."""
+    counts = (rows.select(key).where(F.col(key).isNotNull()).groupBy(key)
+              .agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > rows_per_task))
+    salts = F.least(F.ceil(F.col("_rows") / F.lit(rows_per_task)), F.lit(MAX_SALTS)).cast("int")
+    return (counts.orderBy(F.col("_rows").desc(), F.col(key)).limit(max_hot_keys)
+            .select(key, salts.alias("_salts")))
+
+
+def salted_lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left",
+                       rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+                       max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+                       counts_from: DataFrame | None = None) -> DataFrame:
+    """``rows.join(lookup, key, how)`` ('left' or 'inner') with hot keys spread over many tasks.
+
+    ``counts_from`` is a cheaper source of the same key values to count hot
+    keys on (for example the raw scan before earlier joins); default ``rows``.
+    """
+    if how not in ("left", "inner"):
+        raise ValueError("how must be 'left' or 'inner'")
+    hot = F.broadcast(hot_keys(rows if counts_from is None else counts_from, key, rows_per_task, max_hot_keys))
+    row_salt = F.when(F.col("_salts").isNotNull(), F.pmod(F.xxhash64(*rows.columns), F.col("_salts"))).otherwise(0)
+    salted_rows = rows.join(hot, key, "left").withColumn("_salt", row_salt.cast("int")).drop("_salts")
+    lookup_salts = F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(F.array(F.lit(0)))
+    salted_lookup = (lookup.join(hot, key, "left")
+                     .withColumn("_salt", F.explode(lookup_salts)).drop("_salts"))
+    return salted_rows.join(salted_lookup, [key, "_salt"], how).drop("_salt")
