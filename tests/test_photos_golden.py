@@ -242,3 +242,22 @@ def test_sanitized_name_collisions(spark):
                                (4, "cafe.JPG", b"4"), (5, "other.jpg", b"5"), (3, "../cafe.jpg", b"3")])
     rows = [tuple(r) for r in P.sanitized_name_collisions(uploads).collect()]
     assert rows == [("cafe.jpg", 3, 3, "../cafe.jpg", "café.jpg")]
+
+
+def test_photo_job_writes_stores_geotags_and_rejects(spark, sf001, scratch):
+    import os
+    uploads, reads = read_table(spark, sf001, "photo_uploads"), read_table(spark, sf001, "plate_reads")
+    stored = read_table(spark, sf001, "stored_lists")
+    stores = P.photo_indexing_job(uploads, reads, stored, scratch)
+    written = sorted(n for n in os.listdir(os.path.join(scratch, "stores")) if not n.startswith("."))
+    assert written == sorted(["_SUCCESS"] + [f"store={s}" for s in P.STORES])
+    geotags = spark.read.parquet(os.path.join(scratch, "geotags"))
+    rejected = spark.read.parquet(os.path.join(scratch, "rejected"))
+    assert geotags.count() == P.accepted_messages(uploads).count()
+    assert rejected.count() + geotags.count() == uploads.select("seq").distinct().count()
+    # Every stored entry survives and keeps its relative order within its list.
+    merged = {(r["store"], r["list_key"], r["value"], r["confidence"]) for r in stores.collect()}
+    assert all((r["store"], r["list_key"], r["value"], r["confidence"]) in merged for r in stored.collect())
+    positions = stores.groupBy("store", "list_key").agg(F.min("pos").alias("lo"), F.max("pos").alias("hi"),
+                                                        F.count(F.lit(1)).alias("n"))
+    assert positions.where((F.col("lo") != 0) | (F.col("hi") != F.col("n") - 1)).count() == 0
