@@ -10,7 +10,8 @@ Scale notes. A hot key (a plate seen in a third of all photos) must not be
 sorted by one task. ``index_within_key`` numbers rows in two levels: rows are
 bucketed by a range of their leading order column, each (key, bucket) is
 numbered on its own, and bucket offsets come from a window over the small
-per-bucket counts. No task holds more than one bucket of one key.
+per-bucket counts (at most ``MAX_BUCKETS`` per key). No task holds more than
+one bucket of one key.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 
 from trellis.session import ensure_checkpoint_dir
 
-# Rows of one key whose leading order value falls in the same range of this
-# width are numbered by one task.
-DEFAULT_BUCKET_WIDTH = 1 << 16
+# The range of the leading order column is cut into at most this many
+# buckets, so the per-key offset window never sees more rows than this.
+MAX_BUCKETS = 1 << 16
 
 
 def first_arrivals(rows: DataFrame, keys: list[str], values: list[str], order: list[str]) -> DataFrame:
@@ -47,12 +48,26 @@ def collect_newest_first(rows: DataFrame, keys: list[str], value: Column, order:
     return collected.select(*keys, F.transform("_l", lambda x: x["v"]).alias(alias))
 
 
+def bucket_width_for(rows: DataFrame, column: str, max_buckets: int = MAX_BUCKETS) -> int:
+    """A bucket width that cuts the column's whole range into at most ``max_buckets`` ranges."""
+    lo, hi = rows.agg(F.min(column), F.max(column)).first()
+    if lo is None:
+        return 1
+    return max(1, -(-(int(hi) - int(lo) + 1) // max_buckets))
+
+
 def index_within_key(rows: DataFrame, keys: list[str], order: list[str],
-                     bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                     bucket_width: int | None = None, tiebreak: list[str] = ()) -> DataFrame:
     """Add ``_idx`` (0-based rank by ascending ``order`` within ``keys``) and ``_n`` (key size).
 
-    ``order[0]`` must be an integral column; order tuples must be unique per key.
+    ``order[0]`` must be an integral column. Rows that tie on ``order`` are
+    ranked by ``tiebreak``, so the numbering is the same on every run (and on
+    every recomputation of a lost task).
+    Without ``bucket_width`` the width comes from the column's range
+    (``bucket_width_for``), whatever the spacing of its values.
     """
+    if bucket_width is None:
+        bucket_width = bucket_width_for(rows, order[0])
     bucket = F.floor(F.col(order[0]) / F.lit(bucket_width)).cast("bigint")
     rows = rows.withColumn("_bucket", bucket)
     counts = rows.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
@@ -61,7 +76,7 @@ def index_within_key(rows: DataFrame, keys: list[str], order: list[str],
     offsets = counts.select(*keys, "_bucket",
                             F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),
                             F.sum("_cnt").over(whole).alias("_n"))
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order, *tiebreak)
     ranked = rows.withColumn("_rn", F.row_number().over(in_bucket) - 1)
     return (ranked.join(offsets, [*keys, "_bucket"])
             .withColumn("_idx", (F.col("_offset") + F.col("_rn")).cast("bigint"))
@@ -69,14 +84,14 @@ def index_within_key(rows: DataFrame, keys: list[str], order: list[str],
 
 
 def newest_first_positions(first: DataFrame, keys: list[str], order: list[str],
-                           bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                           bucket_width: int | None = None, tiebreak: list[str] = ()) -> DataFrame:
     """Long form of ``collect_newest_first``: ``pos`` 0 for the latest first arrival."""
-    ranked = index_within_key(first, keys, order, bucket_width)
+    ranked = index_within_key(first, keys, order, bucket_width, tiebreak)
     return ranked.withColumn("pos", (F.col("_n") - 1 - F.col("_idx")).cast("int")).drop("_idx", "_n")
 
 
 def push_if_absent(stored: DataFrame, pushes: DataFrame, order: list[str],
-                   bucket_width: int = DEFAULT_BUCKET_WIDTH, materialize: bool = True) -> DataFrame:
+                   bucket_width: int | None = None, materialize: bool = True) -> DataFrame:
     """Merge pushes into stored lists, each value pushed to the head only when absent.
 
     ``stored``: (store, list_key, pos, value, confidence). ``pushes``: (store,
@@ -97,7 +112,7 @@ def push_if_absent(stored: DataFrame, pushes: DataFrame, order: list[str],
     present = stored.select(*keys, "value", "confidence").distinct()
     cond = [first[k] == present[k] for k in (*keys, "value")] + [first["confidence"].eqNullSafe(present["confidence"])]
     new = first.join(present, cond, "left_anti")
-    placed = newest_first_positions(new, keys, order, bucket_width)
+    placed = newest_first_positions(new, keys, order, bucket_width, tiebreak=["value", "confidence"])
     added = placed.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("_added"))
     shifted = (stored.join(added, keys, "left")
                .select(*keys, (F.col("pos") + F.coalesce("_added", F.lit(0))).cast("int").alias("pos"),
@@ -106,7 +121,7 @@ def push_if_absent(stored: DataFrame, pushes: DataFrame, order: list[str],
 
 
 def renumber(entries: DataFrame, keys: list[str], order: str = "pos",
-             bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+             bucket_width: int | None = None) -> DataFrame:
     """Renumber ``order`` to 0, 1, 2, ... within each key, keeping the relative order."""
     ranked = index_within_key(entries, keys, [order], bucket_width)
     return ranked.withColumn(order, F.col("_idx").cast("int")).drop("_idx", "_n")
