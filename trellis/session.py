@@ -49,16 +49,32 @@ def build_session(master: str | None = None, app_name: str = "trellis",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, choosing a local one only if unset."""
-    current = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    """Return the session's checkpoint folder, choosing a local one only if none is set.
+
+    Looks at the session setting, then the context's configuration, then a
+    folder already given to ``SparkContext.setCheckpointDir``.
+    """
+    sc = spark.sparkContext
+    current = (spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+               or _LOCAL_FALLBACK.get(sc.applicationId))
+    if not current and sc.getCheckpointDir():
+        current = sc.getCheckpointDir()
     if not current:
         current = tempfile.mkdtemp(prefix="trellis-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
+        _LOCAL_FALLBACK[sc.applicationId] = current
+        try:
+            spark.conf.set(CHECKPOINT_CONF, current)
+        except Exception:
+            pass
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(current)
     return current
 
 
+# Folders chosen for sessions that had no checkpoint setting, by application.
+_LOCAL_FALLBACK: dict[str, str] = {}
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the shared work folder."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
