@@ -261,3 +261,25 @@ def test_photo_job_writes_stores_geotags_and_rejects(spark, sf001, scratch):
     positions = stores.groupBy("store", "list_key").agg(F.min("pos").alias("lo"), F.max("pos").alias("hi"),
                                                         F.count(F.lit(1)).alias("n"))
     assert positions.where((F.col("lo") != 0) | (F.col("hi") != F.col("n") - 1)).count() == 0
+
+
+def test_exif_segment_shortcut_decodes_like_the_whole_file(spark, data_root):
+    from trellis.operators.exif import exif_segment_bytes
+    # Made-up files: fill bytes, a standalone marker, APP0 before APP1, a truncated segment.
+    base = exif_jpeg(gps_block([(1, 1), (2, 1), (3, 1)], "N", [(4, 1), (5, 1), (6, 1)], "E"))
+    crafted = [base, base[:2] + b"\xff\xff" + base[2:], base[:2] + b"\xff\x01" + base[2:],
+               base[:30], b"\xff\xd8\xff", b"\xff\xd8\xff\xda\x00\x02", b"GIF89a", b"",
+               b"\xff\xd8" + b"".join(b"\xff\xe2\x00\x04ab" for _ in range(40)) + base[2:]]
+    rows = [(i, c) for i, c in enumerate(crafted)]
+    for sf in ("sf0.01", "odd"):
+        rows += [(1000 * (sf == "odd") + 100 + r["seq"], bytes(r["content"]))
+                 for r in read_table(spark, f"{data_root}/{sf}", "photo_uploads").select("seq", "content").collect()]
+    df = spark.createDataFrame(rows, "id long, content binary")
+    shipped = {r["id"]: r["b"] for r in df.select("id", exif_segment_bytes("content").alias("b")).collect()}
+    full = dict(rows)
+    for i, content in full.items():
+        b = shipped[i]
+        assert read_exif(None if b is None else bytes(b)) == read_exif(content), i
+    big = [i for i, c in full.items() if c and len(c) > 200 and shipped[i] is not None]
+    assert big and all(len(shipped[i]) <= 65537 + 2 or bytes(shipped[i]) == full[i] for i in big)
+    assert bytes(shipped[len(crafted) - 1]) == full[len(crafted) - 1]  # 40 segments before Exif: whole file

@@ -6,8 +6,12 @@ and the GPS sub-directory (kept apart). Every read is bounds-checked; a
 truncated or malformed block yields whatever was readable, never an exception,
 so one bad file cannot fail a task.
 
-Only the bytes of one photo are in Python at a time; the rest of the job
-(digests, coordinates, joins) stays in the JVM.
+Photo bytes are mostly pixels. ``exif_segment_bytes`` walks the JPEG segment
+headers in the JVM and hands Python only the Exif segment (at most 64 KB), or
+nothing when there is none; the whole file goes to Python only when the walk
+does not reach the Exif segment within ``MAX_SEGMENT_STEPS`` segments, so the
+decoded result never depends on the shortcut. Digests, coordinates and joins
+stay in the JVM.
 """
 
 from __future__ import annotations
@@ -16,7 +20,8 @@ import struct
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Tag names from the EXIF 2.3 / TIFF 6.0 standards for IFD0 and the Exif
@@ -173,6 +178,57 @@ def read_exif(content: bytes | None) -> tuple[dict[int, object], dict[int, objec
     return tags, gps
 
 
+# Segments the JVM-side walk steps over before giving up and sending the whole file.
+MAX_SEGMENT_STEPS = 32
+
+# 'Exif' followed by two zero bytes, the header of the Exif APP1 segment, as hex.
+_EXIF_HEADER_HEX = "457869660000"
+_STANDALONE_MARKERS = ["D8", "01", "D0", "D1", "D2", "D3", "D4", "D5", "D6", "D7"]
+
+
+def exif_segment_bytes(content) -> Column:
+    """The bytes ``read_exif`` needs: SOI plus the Exif segment, null, or the whole file.
+
+    The same segment walk as the reader, written with built-in functions:
+    null for non-JPEG bytes and for JPEGs whose walk ends without an Exif
+    segment, ``FFD8`` + the Exif segment when found, and the unchanged bytes
+    when ``MAX_SEGMENT_STEPS`` steps do not settle it.
+    """
+    c = F.col(content) if isinstance(content, str) else content
+    size = F.length(c)
+
+    def step(acc, _):
+        off, status = acc["off"], acc["status"]
+        marker = F.hex(F.substring(c, off + 1, 2))
+        second = F.substring(marker, 3, 2)
+        seg_len = F.conv(F.hex(F.substring(c, off + 3, 2)), 16, 10).cast("int")
+        is_exif = (second == "E1") & (F.hex(F.substring(c, off + 5, 6)) == _EXIF_HEADER_HEX)
+        new_status = (F.when(status != 0, status)
+                      .when(off + 4 > size, F.lit(2))
+                      .when(F.substring(marker, 1, 2) != "FF", F.lit(2))
+                      .when(second == "FF", F.lit(0))
+                      .when(second.isin(_STANDALONE_MARKERS), F.lit(0))
+                      .when(second.isin("D9", "DA"), F.lit(2))
+                      .when(seg_len < 2, F.lit(2))
+                      .when(is_exif, F.lit(1))
+                      .otherwise(F.lit(0)))
+        new_off = (F.when(new_status != 0, off)
+                   .when(second == "FF", off + 1)
+                   .when(second.isin(_STANDALONE_MARKERS), off + 2)
+                   .otherwise(off + 2 + seg_len))
+        return F.struct(new_off.cast("int").alias("off"), new_status.cast("int").alias("status"))
+
+    start = F.struct(F.lit(2).alias("off"), F.lit(0).alias("status"))
+    walk = F.aggregate(F.sequence(F.lit(1), F.lit(MAX_SEGMENT_STEPS)), start, step)
+    seg_len = F.conv(F.hex(F.substring(c, walk["off"] + 3, 2)), 16, 10).cast("int")
+    segment = F.concat(F.unhex(F.lit("FFD8")), F.substring(c, walk["off"] + 1, seg_len + 2))
+    is_jpeg = F.hex(F.substring(c, 1, 3)) == "FFD8FF"
+    return (F.when(c.isNull() | ~is_jpeg, F.lit(None).cast("binary"))
+            .when(walk["status"] == 1, segment)
+            .when(walk["status"] == 2, F.lit(None).cast("binary"))
+            .otherwise(c))
+
+
 def _as_text(value) -> str:
     if isinstance(value, str):
         return value
@@ -249,9 +305,9 @@ def _decode(df: DataFrame, full: bool) -> DataFrame:
 
 def with_gps_fields(df: DataFrame) -> DataFrame:
     """Replace ``content`` by the raw GPS fields: lat_ref, lat, lon_ref, lon (rationals)."""
-    return _decode(df, full=False)
+    return _decode(df.withColumn("content", exif_segment_bytes("content")), full=False)
 
 
 def with_exif(df: DataFrame) -> DataFrame:
     """Replace ``content`` by has_exif, the tag map, the GPS tag map and the raw GPS fields."""
-    return _decode(df, full=True)
+    return _decode(df.withColumn("content", exif_segment_bytes("content")), full=True)
