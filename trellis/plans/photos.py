@@ -35,6 +35,7 @@ from trellis.functions.photos import (
 from trellis.operators.exif import with_exif, with_gps_fields
 from trellis.operators.lists import collect_newest_first, first_arrivals, push_if_absent
 from trellis.session import join_path, run_folder
+from trellis.sources.sinks import stage_table
 from trellis.sources.tables import read_table
 
 STORES = ["plates_by_digest", "plates_by_name", "digests_by_plate", "names_by_plate"]
@@ -281,13 +282,36 @@ def recorded_recognitions(uploads: DataFrame, reads: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+def accepted_photo_facts(uploads: DataFrame) -> DataFrame:
+    """One narrow row per accepted message: seq, filename, digest, format, size and raw GPS fields.
+
+    The only step of the photo job that reads photo bytes; everything after it
+    works on these small rows.
+    """
+    narrow = (uploads.where(has_allowed_extension("filename"))
+              .select("seq", "filename", content_digest("content").alias("digest"),
+                      image_format("content").alias("format"), F.length("content").cast("bigint").alias("size"),
+                      "content"))
+    return with_gps_fields(narrow).distinct()
+
+
+def geotags_from_facts(facts: DataFrame) -> DataFrame:
+    lat, lon = signed_coordinates("lat", "lat_ref", "lon", "lon_ref")
+    return facts.select("seq", "digest", lat.alias("lat"), lon.alias("lon"))
+
+
 def photo_indexing_job(uploads: DataFrame, reads: DataFrame, stored: DataFrame, out_dir: str) -> DataFrame:
-    """Filter names, read plates, update the four stores, write stores, geotags and rejects."""
+    """Filter names, read plates, update the four stores, write stores, geotags and rejects.
+
+    Photo bytes are read once: the accepted messages' facts are staged as a
+    table, and the sightings, stores and geotags are all built from it.
+    """
     spark = uploads.sparkSession
-    stores = photo_indexing(uploads, reads, stored)
-    stores.write.partitionBy("store").parquet(join_path(out_dir, "stores"))
-    photo_geotags(uploads).write.parquet(join_path(out_dir, "geotags"))
     rejected_uploads(uploads).write.parquet(join_path(out_dir, "rejected"))
+    facts = stage_table(accepted_photo_facts(uploads), join_path(out_dir, "facts"))
+    sightings = sightings_of(facts.select("seq", "filename", "digest"), parse_plate_reads(reads))
+    build_indexes(sightings, stored).write.partitionBy("store").parquet(join_path(out_dir, "stores"))
+    geotags_from_facts(facts).write.parquet(join_path(out_dir, "geotags"))
     return (spark.read.parquet(join_path(out_dir, "stores"))
             .select("store", "list_key", "pos", "value", "confidence"))
 
