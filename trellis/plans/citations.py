@@ -349,8 +349,21 @@ def edges_to_sample(patents: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def sample_subgraph(patents: DataFrame, edges: DataFrame) -> DataFrame:
-    """Bag union of both halves: an edge with both ends sampled appears twice."""
-    return edges_from_sample(patents, edges).unionByName(edges_to_sample(patents, edges))
+    """Bag union of both halves: an edge with both ends sampled appears twice.
+
+    One pass over the edges: each edge with a citing end is copied once per
+    end whose id hashes into the sample (citing, then cited), and a single
+    semi-join keeps the copies whose id is a patent. This is the union of
+    ``edges_from_sample`` and ``edges_to_sample`` without scanning twice.
+    """
+    ids = _sampled_ids(patents).withColumnRenamed("ipatent", "_id")
+    copies = F.array(F.when(in_hash_sample("citing"), F.col("citing")),
+                     F.when(in_hash_sample("cited"), F.col("cited")))
+    candidates = (edges.where(F.col("citing").isNotNull()
+                              & (in_hash_sample("citing") | in_hash_sample("cited")))
+                  .select("citing", "cited", F.explode(copies).alias("_id"))
+                  .where(F.col("_id").isNotNull()))
+    return candidates.join(ids, "_id", "left_semi").select("citing", "cited")
 
 
 def subgraph_of(ids: DataFrame, edges: DataFrame) -> DataFrame:
