@@ -283,3 +283,13 @@ def test_exif_segment_shortcut_decodes_like_the_whole_file(spark, data_root):
     big = [i for i, c in full.items() if c and len(c) > 200 and shipped[i] is not None]
     assert big and all(len(shipped[i]) <= 65537 + 2 or bytes(shipped[i]) == full[i] for i in big)
     assert bytes(shipped[len(crafted) - 1]) == full[len(crafted) - 1]  # 40 segments before Exif: whole file
+
+
+def test_plate_locations_equal_sightings_joined_to_geotags(spark, sf001):
+    uploads, reads = read_table(spark, sf001, "photo_uploads"), read_table(spark, sf001, "plate_reads")
+    got = sorted(map(tuple, P.plate_locations(uploads, reads).collect()))
+    s = P.photo_sightings(uploads, reads)
+    g = P.photo_geotags(uploads).where(F.col("lat").isNotNull())
+    want = sorted(map(tuple, s.join(g, ["seq", "digest"]).select(
+        "plate", "seq", "pos", "name", "digest", "confidence", "lat", "lon").collect()))
+    assert got == want and got

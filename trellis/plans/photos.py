@@ -300,6 +300,19 @@ def geotags_from_facts(facts: DataFrame) -> DataFrame:
     return facts.select("seq", "digest", lat.alias("lat"), lon.alias("lon"))
 
 
+def plate_locations(uploads: DataFrame, reads: DataFrame) -> DataFrame:
+    """Where each plate was seen: one row per sighting whose photo has GPS coordinates.
+
+    Built from the accepted messages' facts, so photo bytes are read once for
+    both the plates' photos and their coordinates.
+    """
+    facts = accepted_photo_facts(uploads)
+    located = geotags_from_facts(facts).where(F.col("lat").isNotNull())
+    sightings = sightings_of(facts.select("seq", "filename", "digest"), parse_plate_reads(reads))
+    return (sightings.join(located.select("seq", "lat", "lon"), "seq")
+            .select("plate", "seq", "pos", "name", "digest", "confidence", "lat", "lon"))
+
+
 def photo_indexing_job(uploads: DataFrame, reads: DataFrame, stored: DataFrame, out_dir: str) -> DataFrame:
     """Filter names, read plates, update the four stores, write stores, geotags and rejects.
 
@@ -410,3 +423,7 @@ def run_recognize_plates(spark, folder):
 
 def run_sanitized_name_collisions(spark, folder):
     return sanitized_name_collisions(_uploads(spark, folder))
+
+
+def run_plate_locations(spark, folder):
+    return plate_locations(_uploads(spark, folder), _reads(spark, folder))
