@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trellis.session import ensure_checkpoint_dir
+
 # Rows of one key that one task should join at most.
 DEFAULT_ROWS_PER_TASK = 1_000_000
 
@@ -53,7 +55,11 @@ def salted_lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str =
     """
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
-    hot = F.broadcast(hot_keys(rows if counts_from is None else counts_from, key, rows_per_task, max_hot_keys))
+    hot = hot_keys(rows if counts_from is None else counts_from, key, rows_per_task, max_hot_keys)
+    # The bounded hot-key table feeds both sides; materialise it once so the
+    # big side is scanned once for counting, not once per consumer.
+    ensure_checkpoint_dir(hot.sparkSession)
+    hot = F.broadcast(hot.checkpoint(eager=True))
     row_salt = F.when(F.col("_salts").isNotNull(), F.pmod(F.xxhash64(*rows.columns), F.col("_salts"))).otherwise(0)
     salted_rows = rows.join(hot, key, "left").withColumn("_salt", row_salt.cast("int")).drop("_salts")
     lookup_salts = F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(F.array(F.lit(0)))

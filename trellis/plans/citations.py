@@ -273,16 +273,18 @@ def duplicate_patent_ids(patents: DataFrame) -> DataFrame:
     """Ids on two or more lines: line count, distinct field combinations, last line.
 
     Repeated ids are found from the id column alone; only their lines (a small
-    share) are then grouped on all 23 fields to count the variants.
+    share) are then grouped on all 23 fields, and a second aggregate over
+    those groups gives the line count, the variants and the last line.
     """
     lines = scan_patent_records(patents)
-    repeated = (lines.groupBy("ipatent")
-                .agg(F.count(F.lit(1)).alias("rows"), F.max("line_no").alias("last_line_no"))
-                .where(F.col("rows") >= 2))
-    variants = (lines.join(repeated.select("ipatent"), "ipatent", "left_semi")
-                .select(*PATENT_COLUMNS).distinct()
-                .groupBy("ipatent").agg(F.count(F.lit(1)).cast("bigint").alias("variants")))
-    return repeated.join(variants, "ipatent").select("ipatent", "rows", "variants", "last_line_no")
+    repeated = (lines.groupBy("ipatent").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") >= 2).select("ipatent"))
+    per_variant = (lines.join(repeated, "ipatent", "left_semi")
+                   .groupBy(*PATENT_COLUMNS)
+                   .agg(F.count(F.lit(1)).alias("n"), F.max("line_no").alias("last")))
+    return (per_variant.groupBy("ipatent")
+            .agg(F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("variants"),
+                 F.max("last").alias("last_line_no")))
 
 
 def self_citations(edges: DataFrame) -> DataFrame:

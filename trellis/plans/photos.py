@@ -131,13 +131,17 @@ def parse_plate_reads(reads: DataFrame) -> DataFrame:
     return reads.select("seq", likely_plates("payload").alias("plates")).distinct()
 
 
-def sightings_of(photos: DataFrame, plates: DataFrame) -> DataFrame:
-    """Sightings of accepted photos (seq, filename, digest) given parsed plates (seq, plates)."""
+def sightings_of(photos: DataFrame, plates: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Sightings of accepted photos (seq, filename, digest) given parsed plates (seq, plates).
+
+    ``keep`` names further photo columns to carry onto every sighting.
+    """
+    keep = list(keep)
     return (photos.join(plates, "seq")
-            .select("seq", sanitize_filename("filename").alias("name"), "digest",
+            .select("seq", sanitize_filename("filename").alias("name"), "digest", *keep,
                     F.posexplode("plates").alias("pos", "p"))
             .select("seq", "name", "digest", F.col("pos").cast("int").alias("pos"),
-                    F.col("p.plate").alias("plate"), F.col("p.confidence").alias("confidence")))
+                    F.col("p.plate").alias("plate"), F.col("p.confidence").alias("confidence"), *keep))
 
 
 def photo_sightings(uploads: DataFrame, reads: DataFrame) -> DataFrame:
@@ -265,16 +269,18 @@ def recorded_recognitions(uploads: DataFrame, reads: DataFrame) -> DataFrame:
     """The recognizer output already recorded for each distinct image content.
 
     Identical bytes get identical output, so the read of any message with the
-    content stands for all of them. Contents never read (text, PDF, empty)
-    get a null payload.
+    content stands for all of them (the earliest one is taken). Contents never
+    read (text, PDF, empty) get a null payload. Photo bytes are read once.
     """
     photos = (uploads.select("seq", content_digest("content").alias("digest"),
                              image_format("content").alias("format"))
               .distinct())
-    per_digest = photos.groupBy("digest").agg(F.max("format").alias("format"))
-    payloads = (reads.where(F.col("payload").isNotNull()).join(photos.select("seq", "digest"), "seq")
-                .groupBy("digest").agg(F.min_by("payload", "seq").alias("payload")))
-    return per_digest.join(payloads, "digest", "left").select("digest", "format", "payload")
+    payloads = reads.where(F.col("payload").isNotNull()).select("seq", "payload").distinct()
+    read_seq = F.when(F.col("payload").isNotNull(), F.col("seq"))
+    return (photos.join(payloads, "seq", "left")
+            .groupBy("digest")
+            .agg(F.max("format").alias("format"), F.min_by("payload", read_seq).alias("payload"))
+            .select("digest", "format", "payload"))
 
 
 # --------------------------------------------------------------------------
@@ -303,13 +309,14 @@ def geotags_from_facts(facts: DataFrame) -> DataFrame:
 def plate_locations(uploads: DataFrame, reads: DataFrame) -> DataFrame:
     """Where each plate was seen: one row per sighting whose photo has GPS coordinates.
 
-    Built from the accepted messages' facts, so photo bytes are read once for
-    both the plates' photos and their coordinates.
+    Built from the accepted messages' facts in one pass, so photo bytes are
+    read once for both the photos' plates and their coordinates.
     """
-    facts = accepted_photo_facts(uploads)
-    located = geotags_from_facts(facts).where(F.col("lat").isNotNull())
-    sightings = sightings_of(facts.select("seq", "filename", "digest"), parse_plate_reads(reads))
-    return (sightings.join(located.select("seq", "lat", "lon"), "seq")
+    lat, lon = signed_coordinates("lat", "lat_ref", "lon", "lon_ref")
+    located = (accepted_photo_facts(uploads)
+               .select("seq", "filename", "digest", lat.alias("lat"), lon.alias("lon"))
+               .where(F.col("lat").isNotNull()))
+    return (sightings_of(located, parse_plate_reads(reads), keep=["lat", "lon"])
             .select("plate", "seq", "pos", "name", "digest", "confidence", "lat", "lon"))
 
 
