@@ -27,7 +27,7 @@ from trellis.functions.photos import (
 from trellis.operators.exif import with_gps_fields
 from trellis.operators.lists import first_arrivals, push_if_absent
 from trellis.plans import photos as P
-from trellis.session import join_path, run_folder
+from trellis.session import ensure_checkpoint_dir, join_path, run_folder
 from trellis.sources.tables import SCHEMAS, read_table
 
 SUBSCRIBERS = ["indexer", "geotagger"]
@@ -59,9 +59,19 @@ def accepted_stream(stream: DataFrame, message_key: list[str] = ("seq",)) -> Dat
             .dropDuplicates(keys))
 
 
+def parsed_plates_once(reads: DataFrame) -> DataFrame:
+    """The static recognizer output parsed and de-duplicated once, checkpointed.
+
+    A stream-static join re-runs its static side on every micro-batch; this
+    keeps that to reading a small parsed table instead of re-parsing JSON.
+    """
+    ensure_checkpoint_dir(reads.sparkSession)
+    return P.parse_plate_reads(reads).checkpoint(eager=True)
+
+
 def sightings_stream(stream: DataFrame, reads: DataFrame) -> DataFrame:
     """Plate sightings of each accepted message, joined to the static recognizer output."""
-    return P.sightings_of(accepted_stream(stream), P.parse_plate_reads(reads))
+    return P.sightings_of(accepted_stream(stream), parsed_plates_once(reads))
 
 
 def geotag_stream(stream: DataFrame, message_key: list[str] = ("seq",)) -> DataFrame:
@@ -129,7 +139,7 @@ def message_stream(stream: DataFrame) -> DataFrame:
 
 
 def index_batch_writer(reads: DataFrame, out_dir: str, with_side_tables: bool):
-    plates = P.parse_plate_reads(reads)
+    plates = parsed_plates_once(reads)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         part = f"batch={batch_id}"
