@@ -13,10 +13,8 @@ count plans therefore join the citing end first and aggregate to
 ``(cited, citing_state, n)`` before touching the cited end: partial
 aggregation collapses the hot key map-side, so the second join and the final
 aggregate see at most one row per (cited patent, citing state). Joins that must
-keep one row per edge (enrichment, pair listing) rely on adaptive skew-join
-splitting. Joins that must keep one row per edge (enrichment, pair listing,
-dangling-edge checks) split hot cited patents over many tasks with
-``operators.skew.salted_lookup_join``. No side is broadcast unless its size
+keep one row per edge (enrichment, pair listing, dangling-edge checks) split hot
+cited patents over many tasks with ``operators.skew.salted_lookup_join``. No side is broadcast unless its size
 is proven small.
 """
 
