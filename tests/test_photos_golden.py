@@ -214,7 +214,7 @@ def test_hot_key_positions_are_exact_across_buckets(spark):
     assert hot == [(n - 1 - i, f"P{i}") for i in range(n)][::-1]
 
 
-def test_recognizer_runs_once_per_distinct_content(spark):
+def test_recognizer_gives_one_payload_per_content(spark):
     uploads = _uploads(spark, [(1, "a.jpg", b"same"), (2, "b.jpg", b"same"), (3, "c.jpg", b"boom"), (4, "d.jpg", b"x")])
 
     def recognizer(content: bytes):
@@ -227,6 +227,15 @@ def test_recognizer_runs_once_per_distinct_content(spark):
     assert json.loads(out[hashlib.md5(b"same").hexdigest()])["results"][0]["candidates"][0]["plate"] == "SAME"
 
 
+def test_recognizer_output_is_one_row_per_content_across_tasks(spark):
+    # Identical contents spread over several tasks still give one row each.
+    rows = [(i, f"p{i}.jpg", b"abc"[: 1 + i % 3]) for i in range(40)]
+    uploads = _uploads(spark, rows).repartition(5)
+    out = P.recognize_photos(uploads, lambda content: content.decode()).collect()
+    assert sorted((r["digest"], r["payload"]) for r in out) == sorted(
+        (hashlib.md5(v).hexdigest(), v.decode()) for v in (b"a", b"ab", b"abc"))
+
+
 def test_recorded_recognitions_one_per_digest(spark, sf001):
     uploads, reads = read_table(spark, sf001, "photo_uploads"), read_table(spark, sf001, "plate_reads")
     rec = P.recorded_recognitions(uploads, reads)

@@ -243,26 +243,31 @@ Recognizer = Callable[[bytes], "str | None"]
 
 
 def recognize_photos(photos: DataFrame, recognizer: Recognizer) -> DataFrame:
-    """Run ``recognizer`` (bytes -> JSON text) once per distinct content: digest, payload.
-
-    It runs inside the tasks on Arrow batches; an exception for one photo gives
-    a null payload (no plates) rather than a failed task.
+    """Run ``recognizer`` (bytes -> JSON text) over the photos: one (digest, payload) per content.
+
+    It runs inside the tasks on Arrow batches, where the photos already are:
+    photo bytes are never shuffled. Each task recognises a content once (a
+    repeat in the same task reuses the answer); only the narrow (digest,
+    payload) rows are then de-duplicated, taking the least non-null payload
+    when tasks disagree. An exception for one photo gives a null payload (no
+    plates) rather than a failed task.
     """
-    distinct = (photos.select(content_digest("content").alias("digest"), "content")
-                .dropDuplicates(["digest"]))
+    keyed = photos.select(content_digest("content").alias("digest"), "content")
     out = T.StructType([T.StructField("digest", T.StringType()), T.StructField("payload", T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        answers: dict = {}
         for batch in batches:
-            payloads = []
-            for content in batch.column(1).to_pylist():
-                try:
-                    payloads.append(recognizer(content))
-                except Exception:
-                    payloads.append(None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(payloads, pa.string())],
+            digests = batch.column(0).to_pylist()
+            for digest, content in zip(digests, batch.column(1).to_pylist()):
+                if digest not in answers:
+                    try:
+                        answers[digest] = recognizer(content)
+                    except Exception:
+                        answers[digest] = None
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([answers[d] for d in digests], pa.string())],
                                              names=["digest", "payload"])
-    return distinct.mapInArrow(run, out)
+    return keyed.mapInArrow(run, out).groupBy("digest").agg(F.min("payload").alias("payload"))
 
 
 def recorded_recognitions(uploads: DataFrame, reads: DataFrame) -> DataFrame:
