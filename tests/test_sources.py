@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from trellis.plans import citations as C
 from trellis.sources.sinks import read_delimited, read_key_value, stage_table, write_delimited, write_key_value
 from trellis.sources.tables import CITATION_FIELDS
@@ -79,10 +81,13 @@ def test_key_value_lines_sorted_by_bytes(spark, scratch):
     assert back == sorted([("b", 2), ("a\tb", 3), ("B", 1), ("é", 4), ("", 5)])
 
 
-def test_stage_table_replaces_earlier_copy(spark, scratch):
+def test_stage_table_never_replaces_an_existing_folder(spark, scratch):
+    from pyspark.errors import AnalysisException
     path = os.path.join(scratch, "stage")
-    stage_table(spark.range(5), path)
-    assert stage_table(spark.range(3), path).count() == 3
+    assert stage_table(spark.range(5), path).count() == 5
+    with pytest.raises(AnalysisException):
+        stage_table(spark.range(3), path)
+    assert spark.read.parquet(path).count() == 5
 
 
 def test_scan_lines_reads_every_file(spark, scratch):

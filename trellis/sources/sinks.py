@@ -62,10 +62,11 @@ def read_key_value(spark: SparkSession, path: str, key: str, value: str, value_t
 
 
 def stage_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as parquet, replacing an earlier copy, and read it back.
+    """Write ``df`` as parquet to a new folder and read it back.
 
     This cuts the lineage at a durable table, so a lost executor re-reads the
-    staged files rather than recomputing the stages before them.
+    staged files rather than recomputing the stages before them. A folder that
+    already exists is refused, never replaced.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
