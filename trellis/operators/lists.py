@@ -112,6 +112,11 @@ def push_if_absent(stored: DataFrame, pushes: DataFrame, order: list[str],
     present = stored.select(*keys, "value", "confidence").distinct()
     cond = [first[k] == present[k] for k in (*keys, "value")] + [first["confidence"].eqNullSafe(present["confidence"])]
     new = first.join(present, cond, "left_anti")
+    if bucket_width is None:
+        # The new entries are a subset of the first arrivals, so buckets cut
+        # from the (materialised) first arrivals' range also bound theirs,
+        # and the anti-join is not run once more just to find a range.
+        bucket_width = bucket_width_for(first, order[0])
     placed = newest_first_positions(new, keys, order, bucket_width, tiebreak=["value", "confidence"])
     added = placed.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("_added"))
     shifted = (stored.join(added, keys, "left")
