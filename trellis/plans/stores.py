@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trellis.functions.photos import json_object
-from trellis.operators.lists import as_arrays, list_slice, renumber
+from trellis.operators.lists import as_arrays, bucket_width_for, list_slice, renumber
 from trellis.plans import photos as P
 from trellis.sources.tables import read_table
 
@@ -44,7 +44,10 @@ def dedupe_stored_lists(stored: DataFrame) -> DataFrame:
     """Drop values stored twice in one list, keeping the copy nearest the head; renumber."""
     keys = ["store", "list_key"]
     kept = stored.groupBy(*keys, "value", "confidence").agg(F.min("pos").alias("pos"))
-    return renumber(kept, keys).select(*keys, "pos", "value", "confidence")
+    # Kept positions lie in the stored range, so the buckets come from a scan
+    # of the stored column rather than from running the aggregate twice.
+    width = bucket_width_for(stored, "pos")
+    return renumber(kept, keys, bucket_width=width).select(*keys, "pos", "value", "confidence")
 
 
 def _lists(stored: DataFrame) -> DataFrame:
