@@ -25,11 +25,13 @@ def has_at_most(df: DataFrame, rows: int, max_bytes: int | None = None, text_col
     """True when ``df`` has at most ``rows`` rows (and, given ``text_columns``, at most
     ``max_bytes`` bytes in them); reads no more than rows + 1 rows.
     """
-    head = df.limit(rows + 1)
     if not text_columns:
-        return head.count() <= rows
+        return df.limit(rows + 1).count() <= rows
+    # Sizes are taken before the limit, so only one integer per row (not the
+    # text) is gathered into the single task that applies the limit.
     size = sum((F.coalesce(F.octet_length(F.col(c)), F.lit(0)) for c in text_columns), F.lit(0))
-    n, nbytes = head.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    head = df.select(size.cast("bigint").alias("_bytes")).limit(rows + 1)
+    n, nbytes = head.agg(F.count(F.lit(1)), F.coalesce(F.sum("_bytes"), F.lit(0))).first()
     return n <= rows and (max_bytes is None or nbytes <= max_bytes)
 
 
