@@ -8,7 +8,7 @@ Two same-state measures exist and differ on purpose:
 * the all-edges fraction (``same_state_fraction``): every edge, states from a
   last-line-wins lookup, trimmed, unknown ends counting as an empty state.
 
-Scale notes. One cited patent can be the target of a tenth of all edges. The
+Scale notes. One cited patent can be the target of a third of all edges. The
 count plans therefore join the citing end first and aggregate to
 ``(cited, citing_state, n)`` before touching the cited end: partial
 aggregation collapses the hot key map-side, so the second join and the final
