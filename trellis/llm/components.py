@@ -1,0 +1,45 @@
+"""Connected components of a large graph, by repeated contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from trellis.session import join_path
+from trellis.sources.sinks import stage_table
+
+
+def _ranked(node: str) -> Column:
+    return F.struct(F.xxhash64(node).alias("rank"), F.col(node).alias("node"))
+
+
+def connected_components(edges: DataFrame, folder: str) -> DataFrame:
+    """``(id, component)`` for every node of ``edges(a, b)``; the component is its smallest id.
+
+    In each round every node joins its neighbour of lowest hash, unless its own is
+    lower, and edges are rewritten between what is left. Hashes, not ids, decide,
+    so chains in id order also shrink by a constant factor a round. Rounds are
+    stored under the new ``folder``. Edges with a null end are ignored.
+    """
+    ends = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull()).select("a", "b")
+    both = ends.union(ends.select("b", "a")).where("a != b").distinct()
+    both = stage_table(both, join_path(folder, "edges-0"))
+    labels, number = None, 0
+    while not both.isEmpty():
+        lowest = F.least(_ranked("a"), F.min(_ranked("b")))["node"]
+        joined = stage_table(both.groupBy("a").agg(lowest.alias("to")), join_path(folder, f"joined-{number}"))
+        if labels is None:
+            labels = joined.select(F.col("a").alias("id"), F.col("to").alias("root"))
+        else:
+            labels = labels.join(joined, F.col("root") == F.col("a"), "left").select(
+                "id", F.coalesce("to", "root").alias("root"))
+        number += 1
+        labels = stage_table(labels, join_path(folder, f"labels-{number}"))
+        both = (both.join(joined.withColumnRenamed("to", "x"), "a")
+                .join(joined.select(F.col("a").alias("b"), F.col("to").alias("y")), "b")
+                .where("x != y").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
+        both = stage_table(both, join_path(folder, f"edges-{number}"))
+    if labels is None:
+        return both.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    smallest = labels.groupBy("root").agg(F.min("id").alias("component"))
+    return labels.join(smallest, "root").select("id", "component")
