@@ -7,6 +7,7 @@ others encode whole texts. Which kind a tokenizer is, is found by trying it.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from itertools import chain
@@ -33,6 +34,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self.vocabulary = self._tokenizer.get_vocab_size()
         self.width = 2 if self.vocabulary <= 1 << 16 else 4
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        self._ends_word = None
+        if suffix:
+            tokens = [self._tokenizer.id_to_token(i) or "" for i in range(self.vocabulary)]
+            self._ends_word = np.array([t.endswith(suffix) for t in tokens])
         self._known: dict[bytes, bytes] = {}
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._added = [t.content.lower().encode() for t in added]
@@ -46,6 +52,24 @@ class Encoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, kind).tobytes() for e in found]
 
+    def _plain(self, words: list[bytes]) -> list[bytes]:
+        """Ids of words made of letters only, encoded many at a time.
+
+        Where the vocabulary marks tokens that end a word, those tell the words
+        apart; otherwise, or if they don't add up, words are encoded one by one.
+        """
+        out = []
+        for at in range(0, len(words), 500):
+            part = words[at:at + 500]
+            ids = np.frombuffer(self._whole([b" ".join(part).decode()])[0], f"<u{self.width}")
+            ends = np.flatnonzero(self._ends_word[ids]) + 1 if self._by_word and self._ends_word is not None else []
+            if len(ends) == len(part):
+                data, cuts = ids.tobytes(), [0, *(ends * self.width).tolist()]
+                out += [data[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            else:
+                out += self._whole([w.decode() for w in part])
+        return out
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self._by_word:
             return self._whole(texts)
@@ -63,11 +87,13 @@ class Encoder:
             self._known.clear()
         known, marks = self._known, self._marks
         new = words.difference(known)
-        marked = [w for w in new if w[-1:] in marks and w[:-1].isalpha()]
+        marked = [w for w in new if w[-1:] in marks and w[:-1].decode().isalpha()]
         new.difference_update(marked)
         new.update(s for w in marked if (s := w[:-1]) not in known)
-        new = list(new)
-        known.update(zip(new, self._whole([w.decode() for w in new]), strict=True))
+        plain = [w for w in new if w.decode().isalpha()]
+        known.update(zip(plain, self._plain(plain), strict=True))
+        other = list(new.difference(plain))
+        known.update(zip(other, self._whole([w.decode() for w in other]), strict=True))
         known.update((w, known[w[:-1]] + marks[w[-1:]]) for w in marked)
 
 
