@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trellis.plans import citations as C
-from trellis.sources.tables import read_table
+from trellis.sources.tables import PATENT_FIELDS, read_table
 
 # A small made-up patent table: foreign patents, a US patent without a state,
 # and citations that dangle at either end.
@@ -146,20 +146,27 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, sf001, job):
     assert "PushedFilters" in plan
 
 
-@pytest.mark.parametrize("job", [C.enrich_citation_edges, C.state_pairs, C.dangling_citations])
-def test_salted_hot_key_joins_equal_plain_joins(spark, sf001, job):
-    """With a tiny per-task budget every frequently cited patent is salted; rows must not change."""
-    patents, edges = read_table(spark, sf001, "patent_records"), read_table(spark, sf001, "citation_edges")
-    plain = sorted(map(tuple, job(patents, edges).collect()), key=repr)
-    salted_df = job(patents, edges, rows_per_task=5)
-    assert "_salt" not in salted_df.columns
-    assert sorted(map(tuple, salted_df.collect()), key=repr) == plain
-
-
-def test_hot_keys_found_and_salted(spark, sf001):
-    from trellis.operators.skew import hot_keys
-    edges = C.scan_citation_edges(read_table(spark, sf001, "citation_edges"))
-    top = edges.groupBy("cited").count().orderBy(F.desc("count")).first()
-    hot = {r["cited"]: r["_salts"] for r in hot_keys(edges, "cited", rows_per_task=100).collect()}
-    assert top["cited"] in hot and hot[top["cited"]] == -(-top["count"] // 100)
-    assert all(s >= 2 for s in hot.values())
+@pytest.mark.parametrize("job", [C.enrich_citation_edges, C.state_pairs])
+def test_hot_cited_patent_is_split(spark, job):
+    """One patent is cited by a third of all edges; its join partition is read by several tasks."""
+    patents = spark.range(200_000).select(
+        F.col("id").alias("line_no"), F.col("id").alias("ipatent"), F.lit("US").alias("country"),
+        F.concat(F.lit("S"), F.col("id") % 50).alias("postate"),
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in PATENT_FIELDS.fields
+          if f.name not in ("ipatent", "country", "postate", "line_no")])
+    edges = spark.range(400_000).select(
+        (F.xxhash64("id") % 100_000 + 100_000).alias("citing"), F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 200_000).alias("cited"))
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        df = job(patents, edges)
+        df.collect()
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

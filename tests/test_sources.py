@@ -97,3 +97,16 @@ def test_scan_lines_reads_every_file(spark, scratch):
     _write(os.path.join(folder, "f2"), "c,3\n")
     lines = scan_lines(spark, folder)
     assert sorted((r["file_name"], r["line"]) for r in lines.collect()) == [("f1", "a,1"), ("f1", "b,2"), ("f2", "c,3")]
+
+
+def test_files_written_at_one_moment_are_all_kept(spark, scratch):
+    from trellis.plans.photos import extract_exif
+    from trellis.sources.photos import scan_photo_dir
+    folder = os.path.join(scratch, "photos")
+    os.makedirs(folder)
+    for i in range(300):
+        path = os.path.join(folder, f"{i}.jpg")
+        with open(path, "wb") as file:
+            file.write(b"\xff\xd8\xff" + str(i).encode())
+        os.utime(path, (1_400_000_000, 1_400_000_000))
+    assert extract_exif(scan_photo_dir(spark, folder)).select("digest").distinct().count() == 300

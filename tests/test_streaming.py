@@ -115,7 +115,7 @@ def test_photo_folder_batch_and_stream(spark, scratch):
     # seq orders by modification time; files written in the same instant follow a path hash.
     assert batch.where(F.col("seq") < F.lit(2_000_000 * 1_000_000 * 1024)).count() == 0
     out, ckpt = os.path.join(scratch, "geo"), os.path.join(scratch, "geo-ckpt")
-    SP.stream_geotags(photo_file_stream(spark, folder), out, ckpt, message_key=["path"])
+    SP.stream_geotags(photo_file_stream(spark, folder), out, ckpt, key=["path"])
     rows = spark.read.parquet(out).collect()
     assert len(rows) == 4  # the rejected name is left out; same-instant files all stay
     assert all(round(r["lat"], 6) == 1.5 and r["lon"] == -2.0 for r in rows if r["lat"] is not None)

@@ -114,7 +114,12 @@ def likely_plates(payload, threshold: float = PLATE_CONFIDENCE_THRESHOLD) -> Col
     first result or it has no candidates, and when any kept candidate lacks a
     plate (such a candidate voids the photo's whole list).
     """
-    parsed = F.from_json(_c(payload), RECOGNITION_SCHEMA)
+    payload, strict = _c(payload), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # The reader ignores text after a value. Wrapped in a list and in an object, such text
+    # breaks one or the other, whichever bracket it begins with.
+    listed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(RECOGNITION_SCHEMA), strict)
+    held = F.from_json(F.concat(F.lit('{"v": '), payload, F.lit("}")), T.StructType([T.StructField("v", RECOGNITION_SCHEMA)]), strict)
+    parsed = F.when((F.size(listed) == 1) & held["v"].isNotNull(), F.get(listed, 0))
     candidates = F.get(parsed["results"], 0)["candidates"]
     kept = F.filter(candidates, lambda c: c["confidence"] >= F.lit(threshold))
     voided = F.exists(kept, lambda c: c["plate"].isNull())

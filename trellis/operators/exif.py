@@ -73,7 +73,6 @@ GPS_IFD_POINTER = 0x8825
 # TIFF field types: id -> (size in bytes, struct code); rationals are two codes.
 _TYPES = {1: (1, "B"), 2: (1, "s"), 3: (2, "H"), 4: (4, "L"), 5: (8, "LL"), 6: (1, "b"), 7: (1, "s"),
           8: (2, "h"), 9: (4, "l"), 10: (8, "ll"), 11: (4, "f"), 12: (8, "d")}
-_MAX_ENTRIES = 1024
 
 
 class _Tiff:
@@ -115,7 +114,7 @@ class _Tiff:
         if head is None:
             return {}
         entries: dict[int, object] = {}
-        for i in range(min(head[0], _MAX_ENTRIES)):
+        for i in range(head[0]):
             field = offset + 2 + 12 * i
             fixed = self.unpack("HHL", field)
             if fixed is None:

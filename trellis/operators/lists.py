@@ -147,8 +147,8 @@ def range_bounds(n: Column, start: Column, end: Column) -> tuple[Column, Column]
 
     ``start``/``end`` default to 0 and -1. Out-of-range offsets clamp.
     """
-    s = F.coalesce(start, F.lit(0))
-    e = F.coalesce(end, F.lit(-1))
+    s = F.coalesce(start, F.lit(0)).cast("bigint")
+    e = F.coalesce(end, F.lit(-1)).cast("bigint")
     lo = F.when(s >= 0, s).otherwise(F.greatest(n + s, F.lit(0)))
     hi = F.when(e >= 0, F.least(e, n - 1)).otherwise(n + e)
     return lo, hi
@@ -159,4 +159,4 @@ def list_slice(values: Column, start: Column, end: Column) -> Column:
     n = F.size(values)
     lo, hi = range_bounds(n, start, end)
     length = F.greatest(hi - lo + 1, F.lit(0))
-    return F.when(values.isNotNull(), F.slice(values, F.least(lo, n) + 1, length))
+    return F.when(values.isNotNull(), F.slice(values, (F.least(lo, n) + 1).cast("int"), length.cast("int")))

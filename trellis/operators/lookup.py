@@ -1,15 +1,10 @@
-"""Lookup tables: last-line-wins construction and size-checked broadcast joins."""
+"""Lookup tables: last-line-wins construction."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup is shipped to every task only when it has at most this many rows
-# and its text columns hold at most this many bytes.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-DEFAULT_BROADCAST_BYTES = 256 << 20
-
 
 def last_wins(df: DataFrame, key: str, order: str, values: list[str]) -> DataFrame:
     """One row per ``key``: the ``values`` of its row with the greatest ``order``.
@@ -19,34 +14,3 @@ def last_wins(df: DataFrame, key: str, order: str, values: list[str]) -> DataFra
     """
     packed = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(order)).alias("_last")
     return df.groupBy(key).agg(packed).select(key, *[F.col(f"_last.{v}").alias(v) for v in values])
-
-
-def has_at_most(df: DataFrame, rows: int, max_bytes: int | None = None, text_columns: list[str] = ()) -> bool:
-    """True when ``df`` has at most ``rows`` rows (and, given ``text_columns``, at most
-    ``max_bytes`` bytes in them); reads no more than rows + 1 rows.
-    """
-    if not text_columns:
-        return df.limit(rows + 1).count() <= rows
-    # Sizes are taken before the limit, so only one integer per row (not the
-    # text) is gathered into the single task that applies the limit.
-    size = sum((F.coalesce(F.octet_length(F.col(c)), F.lit(0)) for c in text_columns), F.lit(0))
-    head = df.select(size.cast("bigint").alias("_bytes")).limit(rows + 1)
-    n, nbytes = head.agg(F.count(F.lit(1)), F.coalesce(F.sum("_bytes"), F.lit(0))).first()
-    return n <= rows and (max_bytes is None or nbytes <= max_bytes)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                       bound: DataFrame | None = None, text_columns: list[str] = (),
-                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it small.
-
-    The proof reads at most ``max_rows`` + 1 rows of ``bound`` (default
-    ``df``), which must have at least as many rows as ``df`` and hold its
-    text: for a lookup built by aggregating raw lines, the raw lines, so the
-    check stops early instead of running the aggregate. With ``text_columns``
-    (columns of ``bound``) their bytes are bounded by ``max_bytes`` as well.
-    A larger side is returned unmarked, so Spark plans a shuffle join (and
-    adaptive execution may still broadcast it if its runtime size is small).
-    """
-    source = df if bound is None else bound
-    return F.broadcast(df) if has_at_most(source, max_rows, max_bytes, list(text_columns)) else df

@@ -13,9 +13,8 @@ count plans therefore join the citing end first and aggregate to
 ``(cited, citing_state, n)`` before touching the cited end: partial
 aggregation collapses the hot key map-side, so the second join and the final
 aggregate see at most one row per (cited patent, citing state). Joins that must
-keep one row per edge (enrichment, pair listing, dangling-edge checks) split hot
-cited patents over many tasks with ``operators.skew.salted_lookup_join``. No side is broadcast unless its size
-is proven small.
+keep one row per edge (enrichment, pair listing, dangling-edge checks) are plain
+joins: adaptive execution splits the partition of a hot cited patent over many tasks.
 """
 
 from __future__ import annotations
@@ -26,7 +25,6 @@ from pyspark.sql import functions as F
 from trellis.functions.sampling import in_hash_sample
 from trellis.functions.text import trim_space
 from trellis.operators.lookup import last_wins
-from trellis.operators.skew import DEFAULT_ROWS_PER_TASK, salted_lookup_join
 from trellis.session import join_path, run_folder
 from trellis.sources.sinks import read_delimited, stage_table, write_delimited, write_key_value
 from trellis.sources.tables import PATENT_FIELDS, CITATION_FIELDS, read_table
@@ -71,14 +69,14 @@ def country_lookup(patents: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def state_pairs(patents: DataFrame, edges: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def state_pairs(patents: DataFrame, edges: DataFrame) -> DataFrame:
     """Every (edge, US row for cited, US row for citing) combination, before grouping."""
     us = us_patents(patents)
     citing = us.select(F.col("ipatent").alias("citing"), F.col("state").alias("citing_state"))
     cited = us.select(F.col("ipatent").alias("cited"), F.col("state").alias("cited_state"))
     e = scan_citation_edges(edges)
     with_citing = e.join(citing, "citing")
-    return (salted_lookup_join(with_citing, cited, "cited", "inner", rows_per_task, counts_from=e)
+    return (with_citing.join(cited, "cited")
             .select("cited", "citing", "cited_state", "citing_state"))
 
 
@@ -137,15 +135,14 @@ def same_state_percent_by_year(patents: DataFrame, edges: DataFrame) -> DataFram
 # --------------------------------------------------------------------------
 
 
-def enrich_citation_edges(patents: DataFrame, edges: DataFrame,
-                          rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def enrich_citation_edges(patents: DataFrame, edges: DataFrame) -> DataFrame:
     """Each edge with the state of both ends; an unknown id gives the empty string."""
     lookup = state_lookup(patents)
     citing = lookup.select(F.col("ipatent").alias("citing"), F.col("state").alias("citing_state"))
     cited = lookup.select(F.col("ipatent").alias("cited"), F.col("state").alias("cited_state"))
     e = scan_citation_edges(edges)
     with_citing = e.join(citing, "citing", "left")
-    return (salted_lookup_join(with_citing, cited, "cited", "left", rows_per_task, counts_from=e)
+    return (with_citing.join(cited, "cited", "left")
             .select("citing", F.coalesce("citing_state", F.lit("")).alias("citing_state"),
                     "cited", F.coalesce("cited_state", F.lit("")).alias("cited_state")))
 
@@ -252,15 +249,13 @@ def citation_count_audit(patents: DataFrame, edges: DataFrame) -> DataFrame:
     return joined.where(differs)
 
 
-def dangling_citations(patents: DataFrame, edges: DataFrame,
-                       rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def dangling_citations(patents: DataFrame, edges: DataFrame) -> DataFrame:
     """Citation lines with a missing or unknown end; header lines (both null) excluded."""
     ids = scan_patent_records(patents).select("ipatent").distinct()
     known_citing = ids.select(F.col("ipatent").alias("citing"), F.lit(True).alias("citing_known"))
     known_cited = ids.select(F.col("ipatent").alias("cited"), F.lit(True).alias("cited_known"))
     lines = edges.where(F.col("citing").isNotNull() | F.col("cited").isNotNull()).select("citing", "cited")
-    flagged = salted_lookup_join(lines.join(known_citing, "citing", "left"), known_cited, "cited", "left",
-                                 rows_per_task, counts_from=lines)
+    flagged = lines.join(known_citing, "citing", "left").join(known_cited, "cited", "left")
     bad_citing = F.col("citing_known").isNull()
     bad_cited = F.col("cited_known").isNull()
     missing = (F.when(bad_citing & bad_cited, "both").when(bad_citing, "citing").when(bad_cited, "cited"))

@@ -35,6 +35,7 @@ from trellis.functions.photos import (
 from trellis.operators.exif import with_exif, with_gps_fields
 from trellis.operators.lists import collect_newest_first, first_arrivals, push_if_absent
 from trellis.session import join_path, run_folder
+from trellis.sources.photos import message_key
 from trellis.sources.sinks import stage_table
 from trellis.sources.tables import read_table
 
@@ -229,9 +230,10 @@ def photo_geotags(uploads: DataFrame) -> DataFrame:
 
 def extract_exif(uploads: DataFrame) -> DataFrame:
     """Per message: format, whether EXIF was readable, all tags by name, GPS tags nested."""
-    decoded = (with_exif(uploads.select("seq", content_digest("content").alias("digest"),
+    keys = message_key(uploads)
+    decoded = (with_exif(uploads.select(*{"seq": 0, **dict.fromkeys(keys)}, content_digest("content").alias("digest"),
                                         image_format("content").alias("format"), "content"))
-               .dropDuplicates(["seq"]))
+               .dropDuplicates(keys))
     return decoded.select("seq", "digest", "format", "has_exif", "tags", "gps")
 
 

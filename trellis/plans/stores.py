@@ -106,7 +106,9 @@ def lookup_names_by_plate(requests: DataFrame, stored: DataFrame) -> DataFrame:
 
 def key_exists(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """Whether the store of each request's route holds a list under its argument."""
-    return resolve_requests(requests, stored).select("request_id", F.col("entries").isNotNull().alias("found"))
+    keys = stored.select("store", F.col("list_key").alias("arg")).distinct().withColumn("found", F.lit(True))
+    asked = requests.select("request_id", route_store("route").alias("store"), "arg")
+    return asked.join(keys, ["store", "arg"], "left").select("request_id", F.coalesce("found", F.lit(False)).alias("found"))
 
 
 def list_range(requests: DataFrame, stored: DataFrame) -> DataFrame:

@@ -40,6 +40,11 @@ def file_seq() -> F.Column:
     return F.unix_micros("sent_at") * F.lit(_PATH_BITS) + F.pmod(F.xxhash64("path"), F.lit(_PATH_BITS))
 
 
+def message_key(messages: DataFrame) -> list[str]:
+    """What tells photo messages apart: the path of files, which may share a ``seq``, else ``seq``."""
+    return ["path"] if "path" in messages.columns else ["seq"]
+
+
 def _as_messages(files: DataFrame) -> DataFrame:
     return files.select(F.col("path"), _file_name("path").alias("filename"), "content",
                         F.col("modificationTime").alias("sent_at"))
@@ -49,7 +54,7 @@ def scan_photo_dir(spark: SparkSession, path: str, file_glob: str = "*") -> Data
     """Every file under ``path`` (recursively) as a photo message."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", file_glob)
              .option("recursiveFileLookup", "true").load(path))
-    return _as_messages(files).select(file_seq().alias("seq"), "filename", "content", "sent_at")
+    return _as_messages(files).select(file_seq().alias("seq"), "path", "filename", "content", "sent_at")
 
 
 def photo_file_stream(spark: SparkSession, path: str, file_glob: str = "*",
@@ -57,9 +62,7 @@ def photo_file_stream(spark: SparkSession, path: str, file_glob: str = "*",
     """Image files arriving in ``path`` as a stream of photo messages, with their ``path``.
 
     The file source delivers each file once (processed files are recorded in
-    the query's checkpoint). ``seq`` is ``file_seq()``; as it is not proven
-    unique, streaming jobs over files take the ``path`` as the message
-    identity (``message_key=["path"]``).
+    the query's checkpoint). ``seq`` is ``file_seq()``.
     """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

@@ -28,6 +28,7 @@ from trellis.operators.exif import with_gps_fields
 from trellis.operators.lists import first_arrivals, push_if_absent
 from trellis.plans import photos as P
 from trellis.session import ensure_checkpoint_dir, join_path, run_folder
+from trellis.sources.photos import message_key
 from trellis.sources.tables import SCHEMAS, read_table
 
 SUBSCRIBERS = ["indexer", "geotagger"]
@@ -50,9 +51,9 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return query
 
 
-def accepted_stream(stream: DataFrame, message_key: list[str] = ("seq",)) -> DataFrame:
+def accepted_stream(stream: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Accepted messages, each once: seq, filename, digest (plus any key column)."""
-    keys = list(message_key)
+    keys = list(key or message_key(stream))
     extra = [k for k in keys if k not in ("seq", "filename")]
     return (stream.where(has_allowed_extension("filename"))
             .select("seq", "filename", content_digest("content").alias("digest"), *extra)
@@ -74,9 +75,9 @@ def sightings_stream(stream: DataFrame, reads: DataFrame) -> DataFrame:
     return P.sightings_of(accepted_stream(stream), parsed_plates_once(reads))
 
 
-def geotag_stream(stream: DataFrame, message_key: list[str] = ("seq",)) -> DataFrame:
+def geotag_stream(stream: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Coordinates of each accepted message, EXIF decoded before de-duplication."""
-    keys = list(message_key)
+    keys = list(key or message_key(stream))
     extra = [k for k in keys if k != "seq"]
     decoded = with_gps_fields(stream.where(has_allowed_extension("filename"))
                               .select("seq", *extra, content_digest("content").alias("digest"), "content"))
@@ -93,9 +94,9 @@ def stream_photo_sightings(stream: DataFrame, reads: DataFrame, out_dir: str, ch
 
 
 def stream_geotags(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
-                   message_key: list[str] = ("seq",)) -> StreamingQuery:
+                   key: list[str] | None = None) -> StreamingQuery:
     """Continuously append the coordinates of accepted photos to a parquet table."""
-    writer = (geotag_stream(stream, message_key).writeStream.format("parquet")
+    writer = (geotag_stream(stream, key).writeStream.format("parquet")
               .option("path", out_dir).option("checkpointLocation", checkpoint).outputMode("append"))
     return _run(writer, available_now)
 
@@ -132,10 +133,11 @@ def read_fan_out(spark: SparkSession, out_dir: str, subscribers: list[str] = SUB
 
 def message_stream(stream: DataFrame) -> DataFrame:
     """Every message once, bytes already reduced to digest and GPS fields."""
-    narrow = stream.select("seq", "filename", has_allowed_extension("filename").alias("accepted"),
+    keys = message_key(stream)
+    narrow = stream.select(*{"seq": 0, **dict.fromkeys(keys)}, "filename", has_allowed_extension("filename").alias("accepted"),
                            rejection_reason("filename").alias("reason"),
                            content_digest("content").alias("digest"), "content")
-    return with_gps_fields(narrow).dropDuplicates(["seq"])
+    return with_gps_fields(narrow).dropDuplicates(keys)
 
 
 def index_batch_writer(reads: DataFrame, out_dir: str, with_side_tables: bool):
