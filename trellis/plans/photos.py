@@ -290,6 +290,38 @@ def recorded_recognitions(uploads: DataFrame, reads: DataFrame) -> DataFrame:
             .select("digest", "format", "payload"))
 
 
+def recorded_plate_output(uploads: DataFrame, reads: DataFrame) -> DataFrame:
+    """Per content of the accepted photos: its earliest recorded output, and whether a run is still due.
+
+    A content is pending when it is a recognised image without any output.
+    """
+    photos = accepted_messages(uploads).select("seq", "digest", "format")
+    recorded = F.col("payload").isNotNull()
+    outputs = reads.where(recorded).select("seq", "payload").distinct()
+    return (photos.join(outputs, "seq", "left").groupBy("digest")
+            .agg(F.max("format").alias("format"), F.min_by("payload", F.when(recorded, F.col("seq"))).alias("payload"))
+            .select("digest", "payload", (F.col("format").isNotNull() & F.col("payload").isNull()).alias("pending")))
+
+
+CONFIDENCE_THRESHOLDS = [70.0, 75.0, 80.0, 85.0, 90.0, 95.0]
+
+
+def confidence_threshold_effect(uploads: DataFrame, reads: DataFrame,
+                                thresholds: list[float] = CONFIDENCE_THRESHOLDS) -> DataFrame:
+    """Per confidence threshold: photos with plates, photos with rival readings, sightings and plates."""
+    lists = F.array(*[F.struct(F.lit(t).alias("threshold"), likely_plates("payload", t)["plate"].alias("plates"))
+                      for t in thresholds])
+    parsed = reads.select("seq", F.explode(lists).alias("x")).select("seq", "x.*").distinct()
+    photos = accepted_messages(uploads).select("seq")
+    rival = F.size(F.array_distinct("plates")) > 1
+    seen = parsed.join(photos, "seq").select("threshold", "seq", rival.alias("rival"), F.explode("plates").alias("plate"))
+    counts = seen.groupBy("threshold").agg(
+        F.count_distinct("seq").alias("photos"), F.count_distinct(F.when(F.col("rival"), F.col("seq"))).alias("rivals"),
+        F.count(F.lit(1)).alias("sightings"), F.count_distinct("plate").alias("plates"))
+    every = uploads.sparkSession.createDataFrame([(t,) for t in thresholds], "threshold double")
+    return every.join(counts, "threshold", "left").fillna(0)
+
+
 # --------------------------------------------------------------------------
 # The whole photo job with its tables
 # --------------------------------------------------------------------------
@@ -441,3 +473,11 @@ def run_sanitized_name_collisions(spark, folder):
 
 def run_plate_locations(spark, folder):
     return plate_locations(_uploads(spark, folder), _reads(spark, folder))
+
+
+def run_recorded_plate_output(spark, folder):
+    return recorded_plate_output(_uploads(spark, folder), _reads(spark, folder))
+
+
+def run_confidence_threshold_effect(spark, folder):
+    return confidence_threshold_effect(_uploads(spark, folder), _reads(spark, folder))
