@@ -111,11 +111,13 @@ def test_secrets_by_pattern_and_by_novelty(docs):
 
 def test_languages(spark, none):
     rows = [(i, words(i, 40, "abcde" if i % 2 else "vwxyz"), "one" if i % 2 else "two") for i in range(200)]
-    table = spark.createDataFrame(rows + [(900, None, "one"), (901, "123 !", "one"), (902, words(1, 9), None)],
+    table = spark.createDataFrame(rows + [(900, None, "one"), (901, "123 !", "one"), (902, words(1, 9), None), (None, words(1, 40, "abcde"), "one")],
                                   "doc_id long, text string, lang string")
     model = language_id.learn(table, F.col("doc_id") < 150)
     found = {r["doc_id"]: r["language"]["lang"] for r in language_id.predict(table, model, ["doc_id"]).collect()}
     assert all(found[i] == lang for i, _, lang in rows if i >= 150) and found[900] == found[901] == "und"
+    few = language_id.learn(table.union(table), F.lit(True), per_language=5)  # repeated rows don't swell the sample
+    assert few.languages == ["one", "two"]
     assert language_id.learn(none, F.lit(True)).predict("text") == ("und", 0.0)
 
 
@@ -131,6 +133,8 @@ def test_toxicity(spark, none):
     model = toxicity.learn(table.where("id < 400"))
     got = toxicity.score(table.where("id >= 400"), model, ["toxic"]).collect()
     assert np.mean([(x["score"] >= 0.5) == bool(x["toxic"]) for x in got]) > 0.9
+    long = table.select(F.repeat("text", F.lit(10_000)).alias("text"))
+    assert toxicity.table_bits(none) == toxicity.table_bits(table) == 20 < toxicity.table_bits(long)
     empty = toxicity.learn(none.select(F.col("doc_id").alias("id"), "text", F.lit(1).alias("toxic")))
     assert all(x["score"] < 0.5 for x in toxicity.score(table, empty, ["id"]).collect())
 

@@ -44,8 +44,7 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     return at, counts[at]
 
 
-def _vector(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at, counts = ngram_counts(text)
+def _vector(at: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     values = (1 + np.log(counts)) * idf[at]
     return at, values / max(np.sqrt((values ** 2).sum()), 1e-12)
 
@@ -65,7 +64,7 @@ class Model:
         """The likeliest language and its probability; undetermined without a letter."""
         if not text or not self.languages or not _LETTER.search(text):
             return UNDETERMINED, 0.0
-        p = _softmax(self.logits(*_vector(text, self.idf)) / self.temperature)
+        p = _softmax(self.logits(*_vector(*ngram_counts(text), self.idf)) / self.temperature)
         return self.languages[int(p.argmax())], float(p.max())
 
 
@@ -115,12 +114,19 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     return out[:BUCKETS], int(out[BUCKETS])
 
 
+def _packed_counts(texts: pa.Array) -> pa.Array:
+    """Each text's n-gram buckets and then their counts, as bytes."""
+    return pa.array([np.concatenate(ngram_counts(t)).astype("<i4").tobytes() for t in texts.to_pylist()], pa.binary())
+
+
 def learn(docs: DataFrame, usable: Column, key: str = "doc_id", text: str = "text", label: str = "lang",
           per_language: int = EXAMPLES_PER_LANGUAGE) -> Model:
     """Learn a model from the rows of ``docs`` where ``usable`` holds and text and label are not null.
 
     Document frequencies cover all of them; weights are fitted to about
-    ``per_language`` texts of each language, chosen by a hash of the key.
+    ``per_language`` texts of each language, chosen by a hash of the key. Only
+    n-gram counts of those reach the driver, so long texts take no more room than
+    others, and rows that repeat one key at most double their number.
     """
     rows = docs.where(usable & F.col(text).isNotNull() & F.col(label).isNotNull()).select(
         F.col(key).alias("id"), F.col(text).alias("text"), F.col(label).alias("label"))
@@ -132,9 +138,11 @@ def learn(docs: DataFrame, usable: Column, key: str = "doc_id", text: str = "tex
     idf = np.log((1 + total) / (1 + df)) + 1
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, per_language / counts[k]))])
     hashed = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) / F.lit(1 << 30)
-    sample = sorted(rows.where(hashed < share[F.col("label")]).select("id", "label", "text").collect())
-    vectors = [_vector(r["text"], idf) for r in sample]
-    labels = np.array([languages.index(r["label"]) for r in sample])
+    chosen = with_text_facts(rows.where(hashed < share[F.col("label")]), ["id", "label"], "ngrams", T.BinaryType(),
+                             _packed_counts)
+    sample = chosen.orderBy("id", "label", "ngrams").limit(2 * per_language * len(languages)).toPandas()
+    vectors = [_vector(*np.frombuffer(x, "<i4").reshape(2, -1), idf) for x in sample["ngrams"]]
+    labels = np.array([languages.index(x) for x in sample["label"]], int)
     held = np.arange(len(sample)) % 5 == 4
     fit = np.flatnonzero(~held)
     weights, bias = train([vectors[i] for i in fit], labels[fit], len(languages))

@@ -15,6 +15,7 @@ many contexts a word needs and turn both means into a probability.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,6 +39,12 @@ CALIBRATION_TEXTS = 20_000
 _U = np.uint64
 
 
+def table_bits(texts: DataFrame) -> int:
+    """Bits of the bucket number: a text's vocabulary grows about as the square root of its length."""
+    length = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(20, math.ceil(math.log2(64 * math.sqrt(length + 1))))
+
+
 def gather_counts(texts: DataFrame, bits: int) -> np.ndarray:
     """Three tables of 2**bits hash buckets over all ``(text, toxic)`` rows.
 
@@ -79,7 +86,7 @@ def gather_counts(texts: DataFrame, bits: int) -> np.ndarray:
     schema = "k long, first long, data binary"
     parts = texts.select("text", "toxic").mapInArrow(run, schema).groupBy("k", "first").applyInPandas(merge, schema)
     out = np.zeros((3, size), np.uint64)
-    for row in parts.toLocalIterator():  # 2**bits numbers per table, whatever the input
+    for row in parts.toLocalIterator():  # 2**bits numbers per table
         out[row["k"], row["first"]:row["first"] + part] = np.frombuffer(row["data"], "<u8")
     return out
 
@@ -141,14 +148,15 @@ def fit_curve(means: np.ndarray, toxic: np.ndarray, penalty: float = 1e-3) -> np
     return w
 
 
-def learn(texts: DataFrame, bits: int = 20, most: int = CALIBRATION_TEXTS) -> Model:
+def learn(texts: DataFrame, bits: int | None = None, most: int = CALIBRATION_TEXTS) -> Model:
     """Learn from ``(id, text, toxic)`` rows, toxic 0 or 1.
 
-    Four fifths of the texts give the counts. Of the rest, about ``most`` at most
+    Four fifths of the texts give the counts, in tables that grow with the texts
+    unless ``bits`` is given. Of the rest, about ``most`` at most
     set the logistic curve. Without any of those, every score is below one half.
     """
     fifth = F.pmod(F.xxhash64("id", F.lit("curve")), F.lit(5))
-    counts = gather_counts(texts.where(fifth != 0), bits)
+    counts = gather_counts(texts.where(fifth != 0), bits or table_bits(texts))
     tables = [log_ratios(counts, n) for n in CONTEXTS]
     held = texts.where(fifth == 0)
     share = min(1.0, most / max(held.count(), 1))
