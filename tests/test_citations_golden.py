@@ -47,12 +47,20 @@ def test_all_edges_fraction_differs(small):
 
 def test_sampled_subgraph_doubles_inner_edges(spark, small):
     patents, edges = small
-    ids = spark.createDataFrame([(1,), (2,), (3,)], "ipatent long")
-    bag = C.subgraph_of(ids, edges)
+    sampled = patents.where("ipatent <= 3")
+    bag = C.sample_subgraph(sampled, edges, fraction=1.0)
     assert bag.count() == 16
     assert bag.distinct().count() == 12
-    sampled = patents.join(ids, "ipatent", "left_semi")
     assert _rows(C.same_state_sampled_counts(sampled, bag), "state", "total", "same") == [("CA", 6, 4), ("NY", 2, 0)]
+    assert C.sample_subgraph(patents, edges, fraction=0.0).count() == 0
+
+
+def test_bags_of_edges_and_lines_per_sampled_patent(spark, small):
+    patents, edges = small
+    twice = patents.union(spark.createDataFrame([(9, 2, "US", "NY")], patents.schema))
+    found = {r["patent"]: ([tuple(e) for e in r["edges"]], r["lines"])
+             for r in C.cogroup_edges_with_sample(twice.where("ipatent <= 3"), edges, fraction=1.0).collect()}
+    assert found == {1: ([(1, 2), (1, 3), (1, 5), (1, 6), (1, 98)], [0]), 2: ([(2, 1)], [1, 9]), 3: ([(3, 1), (3, 4)], [2])}
 
 
 def test_repeated_ids_multiply_pairs_and_last_line_wins(spark):

@@ -183,6 +183,16 @@ def test_list_range_examples(spark):
         assert got[i] == want, cases[i]
 
 
+def test_list_ranges_of_stored_lists(spark):
+    stored = spark.createDataFrame([("names_by_plate", "K", p, v, None) for p, v in enumerate("cbab")] + [("names_by_plate", "L", 5, "x", None)],
+                                   "store string, list_key string, pos int, value string, confidence double")
+    asked = [("K", None, None), ("K", 1, -2), ("K", 1, -2), ("K", 7, 9), ("L", 2147483647, -5), ("L", -2147483648, 2147483647), ("M", 0, 1)]
+    requests = spark.createDataFrame([(i, "name-by-license", *a) for i, a in enumerate(asked)] + [(7, None, "K", 0, 1)],
+                                     "request_id long, route string, arg string, range_start int, range_end int")
+    got = {r["request_id"]: r["values"] for r in S.list_range(requests, stored).collect()}
+    assert got == {0: ["c", "b", "a", "b"], 1: ["b", "a"], 2: ["b", "a"], 3: [], 4: [], 5: ["x"], 6: None, 7: None}
+
+
 def test_push_if_absent_keeps_old_positions_and_is_idempotent(spark):
     stored = spark.createDataFrame(
         [("names_by_plate", "AAA", 0, "x.jpg", None), ("names_by_plate", "AAA", 1, "a.jpg", None),

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 5% of 2^32, rounded up: the threshold the sampled citation run uses.
-FIVE_PERCENT_THRESHOLD = 214748365
+SAMPLE_FRACTION = 0.05
 
 
 def threshold_for(fraction: float) -> int:
@@ -25,7 +24,7 @@ def id_hash32(c) -> Column:
     return F.conv(F.substring(F.md5(c.cast("string")), 1, 8), 16, 10).cast("bigint")
 
 
-def in_hash_sample(c, threshold: int = FIVE_PERCENT_THRESHOLD) -> Column:
+def in_hash_sample(c, fraction: float = SAMPLE_FRACTION) -> Column:
     """True when the (non-null) id is in the hash sample."""
     c = F.col(c) if isinstance(c, str) else c
-    return c.isNotNull() & (id_hash32(c) < F.lit(threshold))
+    return c.isNotNull() & (id_hash32(c) < F.lit(threshold_for(fraction)))

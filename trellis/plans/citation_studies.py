@@ -7,7 +7,7 @@ by then.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trellis.functions.sampling import id_hash32
@@ -114,6 +114,54 @@ def sample_fraction_error(patents: DataFrame, edges: DataFrame, fractions: list[
                     (F.col("same") / F.col("pairs") * 100.0).alias("percent"), "full_percent"))
 
 
+def _side_measures(links: DataFrame, facts: DataFrame, own: str, other: str, year: str) -> DataFrame:
+    """Per ``own`` patent, what the patents at the ``other`` end of its citations add up to.
+
+    Links are counted per class and assignee of the other end before they meet their own
+    patent, so a patent cited by a third of all links is a few rows by then.
+    """
+    others = facts.withColumnRenamed("ipatent", other).withColumn("known", F.lit(1))
+    groups = (links.join(others, other, "left").groupBy(own, "nclass", "assignee")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("known").alias("known"), F.sum(year).alias("years"),
+                   F.count(year).alias("dated")))
+    mine = facts.select(F.col("ipatent").alias(own), F.col("assignee").alias("_mine"))
+    per_class = groups.join(mine, own).groupBy(own, "nclass").agg(
+        F.sum("n").alias("n"), F.sum("known").alias("known"), F.sum("years").alias("years"), F.sum("dated").alias("dated"),
+        F.sum(F.when(F.col("_mine") == F.col("assignee"), F.col("n"))).alias("self"),
+        F.sum(F.when(F.col("assignee").isNotNull(), F.col("n"))).alias("assigned"))
+    classed = F.when(F.col("nclass").isNotNull(), F.col("n").cast("double"))
+    return per_class.groupBy(F.col(own).alias("ipatent")).agg(
+        F.sum("n").alias("n"), F.coalesce(F.sum("known"), F.lit(0)).alias("known"),
+        (F.sum("years") / F.nullif(F.sum("dated"), F.lit(0))).alias("mean_year"),
+        F.coalesce(F.sum("self"), F.lit(0)).alias("self"), F.sum("assigned").alias("assigned"),
+        (1 - F.sum(classed * classed) / F.pow(F.sum(classed), F.lit(2))).alias("spread"))
+
+
+def patent_measures(patents: DataFrame, edges: DataFrame) -> DataFrame:
+    """The derived columns of the patent file, rebuilt from distinct citations for every patent.
+
+    ``original`` and ``general`` are one minus the concentration of classes among the
+    patents cited and citing. The four self-citation shares have all citations (lower
+    bound) or those whose other end has an assignee (upper bound) below the line. Shares
+    and means of nothing are null, and so are self-citation shares without an assignee.
+    """
+    facts = last_wins(scan_patent_records(patents), "ipatent", "line_no", ["gyear", "appyear", "nclass", "assignee"])
+    links = scan_citation_edges(edges).distinct()
+    made = _side_measures(links, facts, "citing", "cited", "gyear").alias("made")
+    received = _side_measures(links, facts, "cited", "citing", "appyear").alias("received")
+
+    def self_share(side: str, below: str) -> Column:
+        return F.when(F.col("assignee").isNotNull(), F.col(f"{side}.self") / F.col(f"{side}.{below}"))
+
+    return facts.join(made, "ipatent", "left").join(received, "ipatent", "left").select(
+        "ipatent", F.coalesce("made.n", F.lit(0)).alias("cmade"), F.coalesce("received.n", F.lit(0)).alias("creceive"),
+        (F.col("made.known") / F.col("made.n")).alias("ratiocit"), F.col("received.spread").alias("general"),
+        F.col("made.spread").alias("original"), (F.col("received.mean_year") - F.col("appyear")).alias("fwdaplag"),
+        (F.col("gyear") - F.col("made.mean_year")).alias("bckgtlag"),
+        self_share("made", "assigned").alias("selfctub"), self_share("made", "n").alias("selfctlb"),
+        self_share("received", "assigned").alias("secdupbd"), self_share("received", "n").alias("secdlwbd"))
+
+
 # --------------------------------------------------------------------------
 # Runners over a folder of input tables: (spark, folder) -> DataFrame
 # --------------------------------------------------------------------------
@@ -133,3 +181,7 @@ def run_same_state_expected(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_sample_fraction_error(spark: SparkSession, folder: str) -> DataFrame:
     return sample_fraction_error(*_inputs(spark, folder))
+
+
+def run_patent_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return patent_measures(*_inputs(spark, folder))

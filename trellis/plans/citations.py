@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trellis.functions.sampling import in_hash_sample
+from trellis.functions.sampling import SAMPLE_FRACTION, in_hash_sample
 from trellis.functions.text import trim_space
 from trellis.operators.lookup import last_wins
 from trellis.session import join_path, run_folder
@@ -308,9 +308,9 @@ def top_cited_patents(patents: DataFrame, edges: DataFrame, k: int = 10) -> Data
 # --------------------------------------------------------------------------
 
 
-def sample_patents(patents: DataFrame) -> DataFrame:
-    """Patent lines whose id is in the 5% hash sample; every line of a sampled id stays."""
-    return scan_patent_records(patents).where(in_hash_sample("ipatent"))
+def sample_patents(patents: DataFrame, fraction: float = SAMPLE_FRACTION) -> DataFrame:
+    """Patent lines whose id is in the hash sample; every line of a sampled id stays."""
+    return scan_patent_records(patents).where(in_hash_sample("ipatent", fraction))
 
 
 def bernoulli_sample_patents(patents: DataFrame, fraction: float = 0.05, seed: int | None = None) -> DataFrame:
@@ -319,31 +319,31 @@ def bernoulli_sample_patents(patents: DataFrame, fraction: float = 0.05, seed: i
             .select("line_no", "ipatent", "country", "postate"))
 
 
-def _sampled_ids(patents: DataFrame) -> DataFrame:
-    return sample_patents(patents).select("ipatent").distinct()
+def _sampled_ids(patents: DataFrame, fraction: float) -> DataFrame:
+    return sample_patents(patents, fraction).select("ipatent").distinct()
 
 
-def edges_from_sample(patents: DataFrame, edges: DataFrame) -> DataFrame:
+def edges_from_sample(patents: DataFrame, edges: DataFrame, fraction: float = SAMPLE_FRACTION) -> DataFrame:
     """Edges whose citing end is a sampled id; each input line once.
 
-    The hash predicate runs on the edge itself first, so only about 5% of
-    the edges reach the semi-join.
+    The hash predicate runs on the edge itself first, so only the sampled
+    share of the edges reaches the semi-join.
     """
-    ids = _sampled_ids(patents).withColumnRenamed("ipatent", "citing")
-    return (edges.where(in_hash_sample("citing"))
+    ids = _sampled_ids(patents, fraction).withColumnRenamed("ipatent", "citing")
+    return (edges.where(in_hash_sample("citing", fraction))
             .join(ids, "citing", "left_semi")
             .select("citing", "cited"))
 
 
-def edges_to_sample(patents: DataFrame, edges: DataFrame) -> DataFrame:
+def edges_to_sample(patents: DataFrame, edges: DataFrame, fraction: float = SAMPLE_FRACTION) -> DataFrame:
     """Edges with a citing end whose cited end is a sampled id; each input line once."""
-    ids = _sampled_ids(patents).withColumnRenamed("ipatent", "cited")
-    return (edges.where(F.col("citing").isNotNull() & in_hash_sample("cited"))
+    ids = _sampled_ids(patents, fraction).withColumnRenamed("ipatent", "cited")
+    return (edges.where(F.col("citing").isNotNull() & in_hash_sample("cited", fraction))
             .join(ids, "cited", "left_semi")
             .select("citing", "cited"))
 
 
-def sample_subgraph(patents: DataFrame, edges: DataFrame) -> DataFrame:
+def sample_subgraph(patents: DataFrame, edges: DataFrame, fraction: float = SAMPLE_FRACTION) -> DataFrame:
     """Bag union of both halves: an edge with both ends sampled appears twice.
 
     One pass over the edges: each edge with a citing end is copied once per
@@ -351,31 +351,22 @@ def sample_subgraph(patents: DataFrame, edges: DataFrame) -> DataFrame:
     semi-join keeps the copies whose id is a patent. This is the union of
     ``edges_from_sample`` and ``edges_to_sample`` without scanning twice.
     """
-    ids = _sampled_ids(patents).withColumnRenamed("ipatent", "_id")
-    copies = F.array(F.when(in_hash_sample("citing"), F.col("citing")),
-                     F.when(in_hash_sample("cited"), F.col("cited")))
+    ids = _sampled_ids(patents, fraction).withColumnRenamed("ipatent", "_id")
+    copies = F.array(F.when(in_hash_sample("citing", fraction), F.col("citing")),
+                     F.when(in_hash_sample("cited", fraction), F.col("cited")))
     candidates = (edges.where(F.col("citing").isNotNull()
-                              & (in_hash_sample("citing") | in_hash_sample("cited")))
+                              & (in_hash_sample("citing", fraction) | in_hash_sample("cited", fraction)))
                   .select("citing", "cited", F.explode(copies).alias("_id"))
                   .where(F.col("_id").isNotNull()))
     return candidates.join(ids, "_id", "left_semi").select("citing", "cited")
 
 
-def subgraph_of(ids: DataFrame, edges: DataFrame) -> DataFrame:
-    """The same bag union for an explicit id set (column ``ipatent``)."""
-    ids = ids.select("ipatent").distinct()
-    from_ids = edges.join(ids.withColumnRenamed("ipatent", "citing"), "citing", "left_semi")
-    to_ids = (edges.where(F.col("citing").isNotNull())
-              .join(ids.withColumnRenamed("ipatent", "cited"), "cited", "left_semi"))
-    return from_ids.select("citing", "cited").unionByName(to_ids.select("citing", "cited"))
-
-
-def cogroup_edges_with_sample(patents: DataFrame, edges: DataFrame) -> DataFrame:
+def cogroup_edges_with_sample(patents: DataFrame, edges: DataFrame, fraction: float = SAMPLE_FRACTION) -> DataFrame:
     """Per sampled id that cites something: the bag of its edges and of its patent lines."""
-    bags = (edges_from_sample(patents, edges)
+    bags = (edges_from_sample(patents, edges, fraction)
             .groupBy(F.col("citing").alias("patent"))
             .agg(F.sort_array(F.collect_list(F.struct("citing", "cited"))).alias("edges")))
-    lines = (sample_patents(patents)
+    lines = (sample_patents(patents, fraction)
              .groupBy(F.col("ipatent").alias("patent"))
              .agg(F.sort_array(F.collect_list("line_no")).alias("lines")))
     return bags.join(lines, "patent").select("patent", "edges", "lines")
@@ -406,17 +397,19 @@ def same_state_fraction_job(patents: DataFrame, edges: DataFrame, stage_dir: str
     return result
 
 
-def write_sample(patents: DataFrame, edges: DataFrame, patents_dir: str, edges_dir: str) -> None:
+def write_sample(patents: DataFrame, edges: DataFrame, patents_dir: str, edges_dir: str,
+                 fraction: float = SAMPLE_FRACTION) -> None:
     """Store the sampled patent lines (all 23 fields) and the edge bag as comma-delimited text."""
-    write_delimited(sample_patents(patents).select(*PATENT_COLUMNS), patents_dir)
-    write_delimited(sample_subgraph(patents, edges), edges_dir)
+    write_delimited(sample_patents(patents, fraction).select(*PATENT_COLUMNS), patents_dir)
+    write_delimited(sample_subgraph(patents, edges, fraction), edges_dir)
 
 
-def same_state_sampled_job(patents: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
+def same_state_sampled_job(patents: DataFrame, edges: DataFrame, work_dir: str,
+                           fraction: float = SAMPLE_FRACTION) -> DataFrame:
     """The sampled run: write the sample, read it back, count, write ``state,percent``."""
     spark = patents.sparkSession
     patents_dir, edges_dir = join_path(work_dir, "patents"), join_path(work_dir, "edges")
-    write_sample(patents, edges, patents_dir, edges_dir)
+    write_sample(patents, edges, patents_dir, edges_dir, fraction)
     sampled = read_delimited(spark, patents_dir, PATENT_FIELDS).withColumn("line_no", F.lit(None).cast("bigint"))
     sampled_edges = read_delimited(spark, edges_dir, CITATION_FIELDS)
     result = same_state_sampled_counts(sampled, sampled_edges)

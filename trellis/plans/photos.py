@@ -29,9 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trellis.functions.photos import (
-    content_digest, extension, has_allowed_extension, image_format, json_object, likely_plates,
+    PLATE_CONFIDENCE_THRESHOLD, content_digest, extension, has_allowed_extension, image_format, json_object, likely_plates,
     rejection_reason, sanitize_filename, signed_coordinates,
 )
+from trellis.operators.components import connected_components
 from trellis.operators.exif import with_exif, with_gps_fields
 from trellis.operators.lists import collect_newest_first, first_arrivals, push_if_absent
 from trellis.session import join_path, run_folder
@@ -127,9 +128,9 @@ def unreadable_uploads(uploads: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def parse_plate_reads(reads: DataFrame) -> DataFrame:
-    """Likely plates per read message: first result's candidates >= 85.0, in order."""
-    return reads.select("seq", likely_plates("payload").alias("plates")).distinct()
+def parse_plate_reads(reads: DataFrame, threshold: float = PLATE_CONFIDENCE_THRESHOLD) -> DataFrame:
+    """Likely plates per read message: first result's candidates from ``threshold`` up, in order."""
+    return reads.select("seq", likely_plates("payload", threshold).alias("plates")).distinct()
 
 
 def sightings_of(photos: DataFrame, plates: DataFrame, keep: list[str] = ()) -> DataFrame:
@@ -145,9 +146,9 @@ def sightings_of(photos: DataFrame, plates: DataFrame, keep: list[str] = ()) ->
                     F.col("p.plate").alias("plate"), F.col("p.confidence").alias("confidence"), *keep))
 
 
-def photo_sightings(uploads: DataFrame, reads: DataFrame) -> DataFrame:
+def photo_sightings(uploads: DataFrame, reads: DataFrame, threshold: float = PLATE_CONFIDENCE_THRESHOLD) -> DataFrame:
     """One row per kept plate candidate of each accepted message."""
-    return sightings_of(accepted_messages(uploads).select("seq", "filename", "digest"), parse_plate_reads(reads))
+    return sightings_of(accepted_messages(uploads).select("seq", "filename", "digest"), parse_plate_reads(reads, threshold))
 
 
 def index_pushes(sightings: DataFrame) -> DataFrame:
@@ -209,9 +210,10 @@ def build_indexes(sightings: DataFrame, stored: DataFrame | None = None) -> Data
     return push_if_absent(stored.select("store", "list_key", "pos", "value", "confidence"), pushes, SIGHTING_ORDER)
 
 
-def photo_indexing(uploads: DataFrame, reads: DataFrame, stored: DataFrame) -> DataFrame:
+def photo_indexing(uploads: DataFrame, reads: DataFrame, stored: DataFrame,
+                   threshold: float = PLATE_CONFIDENCE_THRESHOLD) -> DataFrame:
     """The stores after the photo job: stored lists plus every accepted photo's new plates."""
-    return build_indexes(photo_sightings(uploads, reads), stored)
+    return build_indexes(photo_sightings(uploads, reads, threshold), stored)
 
 
 # --------------------------------------------------------------------------
@@ -237,6 +239,47 @@ def extract_exif(uploads: DataFrame) -> DataFrame:
     return decoded.select("seq", "digest", "format", "has_exif", "tags", "gps")
 
 
+def photo_catalogue(uploads: DataFrame, reads: DataFrame) -> DataFrame:
+    """One row per distinct content of the accepted photos: what it is, where and when taken, its plates.
+
+    Photo bytes are read once. Camera and time are the EXIF texts as stored, null
+    without the tag; ``plates`` is in code point order, empty when none was seen.
+    """
+    tags = [F.element_at("tags", tag).alias(name) for tag, name in (("Make", "make"), ("Model", "model"), ("DateTime", "taken"))]
+    lat, lon = signed_coordinates("lat", "lat_ref", "lon", "lon_ref")
+    photos = (with_exif(uploads.where(has_allowed_extension("filename"))
+                        .select("seq", content_digest("content").alias("digest"), image_format("content").alias("format"),
+                                F.length("content").cast("bigint").alias("bytes"), "content"))
+              .select("seq", "digest", "format", "bytes", *tags, lat.alias("lat"), lon.alias("lon")).distinct())
+    plates = parse_plate_reads(reads).select("seq", F.col("plates.plate").alias("texts"))
+    # Copies of a content agree on all but seq, so any non-null value of a column is the value.
+    facts = [F.max(c).alias(c) for c in ("make", "model", "taken", "lat", "lon")]
+    texts = F.array_sort(F.array_distinct(F.flatten(F.collect_set("texts"))))
+    return (photos.join(plates, "seq", "left").groupBy("digest")
+            .agg(F.max("format").alias("format"), F.max("bytes").alias("bytes"), F.count(F.lit(1)).alias("uploads"),
+                 F.min("seq").alias("first_seq"), *facts, texts.alias("plates")))
+
+
+def resolve_plate_readings(uploads: DataFrame, reads: DataFrame, folder: str) -> DataFrame:
+    """Each plate text with the likeliest text among the alternative readings of its plate.
+
+    Texts read from one photo are readings of one plate, and groups that share a text
+    are one group. The likeliest reading was seen in the most distinct contents, then
+    with the highest confidence, then is the lowest text. Steps are kept under ``folder``.
+    """
+    seen = stage_table(photo_sightings(uploads, reads).select("seq", "digest", "plate", "confidence"),
+                       join_path(folder, "sightings"))
+    # Every text of a photo is linked to its lowest one, which connects them all.
+    lowest = seen.groupBy("seq").agg(F.min("plate").alias("b"))
+    links = seen.join(lowest, "seq").select(F.col("plate").alias("a"), "b").distinct()
+    groups = connected_components(links, join_path(folder, "groups")).withColumnRenamed("id", "plate")
+    texts = (seen.groupBy("plate").agg(F.count_distinct("digest").alias("digests"), F.max("confidence").alias("best"))
+             .join(groups, "plate", "left").withColumn("component", F.coalesce("component", "plate")))
+    order = F.struct(-F.col("digests"), -F.col("best"), "plate")
+    chosen = texts.groupBy("component").agg(F.min_by("plate", order).alias("likeliest"), F.count(F.lit(1)).alias("readings"))
+    return texts.join(chosen, "component").select("plate", "likeliest", "readings")
+
+
 # --------------------------------------------------------------------------
 # Plate recognition
 # --------------------------------------------------------------------------
@@ -359,7 +402,8 @@ def plate_locations(uploads: DataFrame, reads: DataFrame) -> DataFrame:
             .select("plate", "seq", "pos", "name", "digest", "confidence", "lat", "lon"))
 
 
-def photo_indexing_job(uploads: DataFrame, reads: DataFrame, stored: DataFrame, out_dir: str) -> DataFrame:
+def photo_indexing_job(uploads: DataFrame, reads: DataFrame, stored: DataFrame, out_dir: str,
+                       threshold: float = PLATE_CONFIDENCE_THRESHOLD) -> DataFrame:
     """Filter names, read plates, update the four stores, write stores, geotags and rejects.
 
     Photo bytes are read once: the accepted messages' facts are staged as a
@@ -368,8 +412,10 @@ def photo_indexing_job(uploads: DataFrame, reads: DataFrame, stored: DataFrame,
     spark = uploads.sparkSession
     rejected_uploads(uploads).write.parquet(join_path(out_dir, "rejected"))
     facts = stage_table(accepted_photo_facts(uploads), join_path(out_dir, "facts"))
-    sightings = sightings_of(facts.select("seq", "filename", "digest"), parse_plate_reads(reads))
-    build_indexes(sightings, stored).write.partitionBy("store").parquet(join_path(out_dir, "stores"))
+    sightings = sightings_of(facts.select("seq", "filename", "digest"), parse_plate_reads(reads, threshold))
+    # In key order within files, so that a reader of one key skips most row groups.
+    stores = build_indexes(sightings, stored).sortWithinPartitions("store", "list_key")
+    stores.write.partitionBy("store").parquet(join_path(out_dir, "stores"))
     geotags_from_facts(facts).write.parquet(join_path(out_dir, "geotags"))
     return (spark.read.parquet(join_path(out_dir, "stores"))
             .select("store", "list_key", "pos", "value", "confidence"))
@@ -481,3 +527,11 @@ def run_recorded_plate_output(spark, folder):
 
 def run_confidence_threshold_effect(spark, folder):
     return confidence_threshold_effect(_uploads(spark, folder), _reads(spark, folder))
+
+
+def run_photo_catalogue(spark, folder):
+    return photo_catalogue(_uploads(spark, folder), _reads(spark, folder))
+
+
+def run_resolve_plate_readings(spark, folder):
+    return resolve_plate_readings(_uploads(spark, folder), _reads(spark, folder), run_folder(spark, "resolve_plate_readings"))

@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trellis.functions.photos import json_object
-from trellis.operators.lists import as_arrays, bucket_width_for, list_slice, renumber
+from trellis.operators.lists import as_arrays, bucket_width_for, index_within_key, list_slice, range_bounds, renumber
 from trellis.plans import photos as P
 from trellis.sources.tables import read_table
 
+LIST = ["store", "list_key"]
+
 # Route name -> the store it reads.
 ROUTE_STORES = {
     "licenses-by-md5": "plates_by_digest",
@@ -113,8 +115,20 @@ def key_exists(requests: DataFrame, stored: DataFrame) -> DataFrame:
 
 def list_range(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """The requested inclusive slice of each list (defaults 0 and -1; negative from the tail)."""
-    r = resolve_requests(requests, stored)
-    return r.select("request_id", list_slice(_values("entries"), F.col("range_start"), F.col("range_end")).alias("values"))
+    ends = ["range_start", "range_end"]
+    keyed = requests.select("request_id", route_store("route").alias("store"), F.col("arg").alias("list_key"), *ends)
+    slices = keyed.drop("request_id").distinct()
+    entries = index_within_key(stored.join(slices, LIST, "left_semi").select(*LIST, "pos", "value", "confidence"), LIST, ["pos"],
+                               tiebreak=["value", "confidence"])
+    lo, hi = range_bounds(F.col("_n"), F.col("range_start"), F.col("range_end"))
+    # Only entries inside a slice are gathered. The outer join keeps requests for lists that exist but give nothing.
+    cut = (entries.join(slices, LIST).where(F.col("_idx").between(lo, hi)).groupBy(*LIST, *ends)
+           .agg(F.sort_array(F.collect_list(F.struct("_idx", "value")))["value"].alias("values")))
+    keys = stored.select(*LIST).distinct().withColumn("found", F.lit(True))
+    same = [F.col(f"asked.{c}").eqNullSafe(F.col(f"cut.{c}")) for c in (*LIST, *ends)]
+    return (keyed.alias("asked").join(cut.alias("cut"), same, "left")
+            .select("asked.request_id", "asked.store", "asked.list_key", "cut.values").join(keys, LIST, "left")
+            .select("request_id", F.when(F.col("found"), F.coalesce("values", F.array().cast("array<string>"))).alias("values")))
 
 
 def serve_lookup_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:
