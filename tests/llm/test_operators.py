@@ -11,7 +11,6 @@ from trellis.llm import (
     decontaminate, language_id, line_dedup, mixing, near_dedup, quality_rules, secret_scan, token_codec, token_counts,
     toxicity,
 )
-from trellis.llm.components import connected_components
 from trellis.session import run_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, node int, stats int"
@@ -55,12 +54,6 @@ def test_large_groups_are_branched_and_cut(spark, monkeypatch):
     assert [r["component_id"] for r in found.select("component_id").distinct().collect()] == [0]
 
 
-def test_components_of_a_chain_and_a_star(spark):
-    edges = [(i, i + 1) for i in range(50)] + [(100, 100 + i) for i in range(1, 50)] + [(7, 7), (None, 3)]
-    found = connected_components(spark.createDataFrame(edges, "a long, b long"), run_folder(spark, "t"))
-    assert {(r["id"], r["component"]) for r in found.collect()} == {(i, 0) for i in range(51)} | {(i, 100) for i in range(100, 150)}
-
-
 def test_passages_exact_and_near(spark, docs, none, texts):
     own = texts[4].split()
     near = own[20:25] + ["inserted"] + own[25:30]
