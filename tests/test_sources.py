@@ -50,6 +50,12 @@ def test_citation_file_drops_header(spark, scratch):
     assert sorted(map(tuple, C.scan_citation_edges(edges).collect())) == [(3858241, 956203), (3858241, 1324234)]
 
 
+def test_delimited_round_trip_keeps_line_breaks(spark, scratch):
+    rows = [(1, "a\nb"), (2, "a\rb"), (3, "a\r\nb"), (4, "\n"), (5, "\r"), (6, None), (7, "")]
+    write_delimited(spark.createDataFrame(rows, "k int, v string"), f"{scratch}/breaks")
+    assert sorted(map(tuple, read_delimited(spark, f"{scratch}/breaks", "k int, v string").collect())) == rows
+
+
 def test_delimited_round_trip_keeps_nulls_empties_quotes_and_spaces(spark, scratch):
     rows = [("a", "x,y"), ("", None), (None, "q\"uote"), (" lead", "trail "), ("tab\there", "")]
     df = spark.createDataFrame(rows, "k string, v string")

@@ -1,8 +1,8 @@
 """Sinks: headerless delimited text, ``key<TAB>value`` lines and staged tables.
 
 Text sinks use the default save mode, which refuses a folder that already
-exists, so every run writes to a new folder. ``stage_table`` replaces any earlier
-copy, as a multi-stage job does with its intermediate output.
+exists, so every run writes to a new folder. So does ``stage_table``, which stores
+the intermediate output of a multi-stage job.
 """
 
 from __future__ import annotations
@@ -32,10 +32,11 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     """Read back what ``write_delimited`` wrote, with the declared schema.
 
     An empty field reads as null and a quoted empty field as the empty string.
+    Values may hold line breaks, so one task reads each file that a task wrote.
     """
     return (spark.read.schema(schema).option("header", "false").option("sep", sep)
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("nullValue", _UNQUOTED_EMPTY)
+            .option("nullValue", _UNQUOTED_EMPTY).option("multiLine", "true").option("lineSep", "\n")
             .option("mode", "FAILFAST").csv(path))
 
 

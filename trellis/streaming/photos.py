@@ -8,13 +8,14 @@ never expires: a redelivery is recognised however late it comes, as the lists
 it protects never forget either.
 
 Progress lives in one checkpoint per query. File sinks commit each batch once;
-``foreachBatch`` sinks write one folder per batch id with overwrite, so a
-replayed batch replaces its own output instead of adding to it. A stopped
+``foreachBatch`` sinks write a new folder for every attempt at a batch, and readers
+take the last attempt of each batch, so a replayed batch adds nothing. A stopped
 query restarted on the same checkpoint resumes where it stopped.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,19 +145,19 @@ def index_batch_writer(reads: DataFrame, out_dir: str, with_side_tables: bool):
     plates = parsed_plates_once(reads)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        part = f"batch={batch_id}"
+        part = f"batch={batch_id}/attempt={time.time_ns()}"
         batch = batch.persist()
         accepted = batch.where("accepted")
         sightings = P.sightings_of(accepted.select("seq", "filename", "digest"), plates)
         firsts = first_arrivals(P.index_pushes(sightings), ["store", "list_key"], ["value", "confidence"],
                                 P.SIGHTING_ORDER)
-        firsts.write.mode("overwrite").parquet(join_path(out_dir, "pushes", part))
+        firsts.write.parquet(join_path(out_dir, "pushes", part))
         if with_side_tables:
             lat, lon = signed_coordinates("lat", "lat_ref", "lon", "lon_ref")
             (accepted.select("seq", "digest", lat.alias("lat"), lon.alias("lon"))
-             .write.mode("overwrite").parquet(join_path(out_dir, "geotags", part)))
+             .write.parquet(join_path(out_dir, "geotags", part)))
             (batch.where(~F.col("accepted")).select("seq", "filename", "reason")
-             .write.mode("overwrite").parquet(join_path(out_dir, "rejected", part)))
+             .write.parquet(join_path(out_dir, "rejected", part)))
         batch.unpersist()
     return write
 
@@ -177,7 +178,10 @@ def stream_index_updates(stream: DataFrame, reads: DataFrame, out_dir: str, chec
 def _batch_table(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
     path = join_path(out_dir, name)
     try:
-        return spark.read.parquet(path).select(*[c.split()[0] for c in schema.split(",")])
+        rows = spark.read.parquet(path)
+        # Spark repeats a batch until it succeeds, so the last attempt is the whole one.
+        last = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+        return rows.join(last, ["batch", "attempt"], "left_semi").select(*[c.split()[0] for c in schema.split(",")])
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)
