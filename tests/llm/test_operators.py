@@ -164,3 +164,13 @@ def test_quality_rules(docs, none):
     assert stats[5]["n_words"] == stats[7]["n_words"] == 0 and stats[10]["n_words"] == 40_000
     assert stats[11]["word_chars"] == len(re.sub(r"\s", "", "é ñ 漢字 " + words(4, 30)))
     assert quality_rules.text_statistics(none, ["doc_id"]).count() == 0
+
+
+def test_quality_rules_are_as_precise_on_all_rows_as_on_the_sample(spark):
+    # Symbols mark 300 of 500 rejected texts and 200 of 5,000 good ones: 60 % of what a rule on them covers.
+    rows = [(i, int(i >= 500), (100, 500, 90 if i < 300 or i >= 5300 else 0, 0, 0, 10, 80)) for i in range(5500)]
+    kind = ", ".join(f"{c}: long" for c in quality_rules.COUNTS)
+    table = spark.createDataFrame(rows, f"doc_id long, quality int, stats struct<{kind}>")
+    assert quality_rules.learn_from_labels(table.drop("quality"), table.drop("stats"), per_class=500) == []
+    clean = table.where("doc_id < 5300")
+    assert len(quality_rules.learn_from_labels(clean.drop("quality"), clean.drop("stats"), per_class=500)) == 1

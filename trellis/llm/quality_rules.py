@@ -147,45 +147,56 @@ def _holds(rule: Rule, table: dict[str, np.ndarray]) -> np.ndarray:
 
 def learn_rules(table: dict[str, np.ndarray], rejected: np.ndarray, min_precision: float = 0.9,
                 min_covered: int = 5, max_conditions: int = 4, max_rules: int = 32,
-                cuts: int = 64) -> list[Rule]:
+                cuts: int = 64, weights: np.ndarray | None = None) -> list[Rule]:
     """Learn an ordered list of rules, each of which rejects what it covers.
 
     ``table`` maps feature names to equally long arrays. A rule enters the list
     only if at least ``min_precision`` of what it covers in the pruning half is
     rejected, so without such regularities, or without examples, the list is empty.
+    ``weights`` says how many rows each example stands for, one unless given;
+    gain and precision are those of the rows, ``min_covered`` counts examples.
     """
     rejected = np.asarray(rejected, bool)
+    weights = np.ones(len(rejected)) if weights is None else np.asarray(weights, float)
     growing = np.arange(len(rejected)) % 3 != 2
     active, rules = np.ones(len(rejected), bool), []
     while len(rules) < max_rules:
         grow, prune = active & growing, active & ~growing
         if (rejected & grow).sum() < min_covered or not (rejected & prune).any():
             break
-        rule = _grow({k: v[grow] for k, v in table.items()}, rejected[grow], max_conditions, cuts, min_covered)
-        rule = _prune(rule, {k: v[prune] for k, v in table.items()}, rejected[prune])
+        rule = _grow({k: v[grow] for k, v in table.items()}, rejected[grow], weights[grow], max_conditions, cuts,
+                     min_covered)
+        rule = _prune(rule, {k: v[prune] for k, v in table.items()}, rejected[prune], weights[prune])
         covered = _holds(rule, table) & active
         held = covered & ~growing
-        if not rule or covered.sum() < min_covered or not held.any() or rejected[held].mean() < min_precision:
+        if not rule or covered.sum() < min_covered or not held.any():
+            break
+        if _share(rejected[held], weights[held]) < min_precision:
             break
         rules.append(rule)
         active &= ~covered
     return rules
 
 
-def _grow(table: dict[str, np.ndarray], rejected: np.ndarray, max_conditions: int, cuts: int,
+def _share(rejected: np.ndarray, weights: np.ndarray) -> float:
+    """Share of the weight that is rejected."""
+    return weights[rejected].sum() / weights.sum()
+
+
+def _grow(table: dict[str, np.ndarray], rejected: np.ndarray, weights: np.ndarray, max_conditions: int, cuts: int,
           min_covered: int) -> Rule:
     """Add the threshold with the largest information gain until only rejected rows are left."""
     rule, inside = [], np.ones(len(rejected), bool)
     while len(rule) < max_conditions and not rejected[inside].all():
-        base, best = np.log2(rejected[inside].mean()), (1e-9, None)
+        base, best = np.log2(_share(rejected[inside], weights[inside])), (1e-9, None)
         for name, values in table.items():
-            values, bad = values[inside], rejected[inside]
+            values, bad, weight = values[inside], rejected[inside], weights[inside]
             for cut in _cuts(values, cuts):
                 above = values > cut
                 for side, part in ((True, above), (False, ~above)):
-                    hits = int(bad[part].sum())
-                    if hits >= min_covered:
-                        gain = hits * (np.log2(hits / part.sum()) - base)
+                    hits = bad & part
+                    if hits.sum() >= min_covered:
+                        gain = weight[hits].sum() * (np.log2(_share(bad[part], weight[part])) - base)
                         if gain > best[0]:
                             best = (gain, Condition(name, side, float(cut)))
         if best[1] is None:
@@ -206,11 +217,11 @@ def _cuts(values: np.ndarray, cuts: int) -> np.ndarray:
     return (distinct[at] + distinct[at + 1]) / 2
 
 
-def _prune(rule: Rule, table: dict[str, np.ndarray], rejected: np.ndarray) -> Rule:
+def _prune(rule: Rule, table: dict[str, np.ndarray], rejected: np.ndarray, weights: np.ndarray) -> Rule:
     """The leading part of the rule with the best (hits - misses) / covered on held-back rows."""
     def worth(part: Rule) -> float:
         inside = _holds(part, table)
-        return (2 * rejected[inside].sum() - inside.sum()) / max(inside.sum(), 1)
+        return 2 * _share(rejected[inside], weights[inside]) - 1 if inside.any() else 0.0
     return max((rule[:k] for k in range(len(rule), 0, -1)), key=worth, default=())
 
 
@@ -219,22 +230,25 @@ def learn_from_labels(stats: DataFrame, labels: DataFrame, key: str = "doc_id",
     """Learn rules from the labelled rows of ``stats``; label 0 means reject.
 
     At most about ``per_class`` examples of each class are read, chosen by a hash
-    of the key, so the driver holds a bounded table of numbers. Null labels are ignored.
+    of the key, so the driver holds a bounded table of numbers. Each example weighs as
+    many rows as it was chosen from, so a rule is as precise among all labelled rows as
+    learning finds it. Null labels are ignored.
     """
     marks = (labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull())
              .groupBy(F.col(key).alias("_key")).agg(F.min(label).alias("_label")))
     counts = {r["_label"]: r["count"] for r in marks.groupBy("_label").count().collect()}
     if len(counts) < 2:
         return []
-    share = F.lit(0.0)
-    for value, count in counts.items():
-        share = F.when(F.col("_label") == value, F.lit(min(1.0, per_class / count))).otherwise(share)
+    shares = {value: min(1.0, per_class / count) for value, count in counts.items()}
+    share = F.when(F.col("_label") == 0, F.lit(shares[0])).otherwise(F.lit(shares[1]))
     chosen = marks.where(F.pmod(F.xxhash64("_key"), F.lit(1 << 30)) < share * (1 << 30))
     columns = features(F.col(name))
     rows = (stats.join(chosen, F.col(key) == F.col("_key")).where(~fails_base_rules(F.col(name)))
             .select("_key", "_label", *[c.alias(k) for k, c in columns.items()]).toPandas())
     rows = rows.sort_values([*rows.columns], ignore_index=True)
-    return learn_rules({k: rows[k].to_numpy(float) for k in columns}, rows["_label"].to_numpy() == 0)
+    rejected = rows["_label"].to_numpy() == 0
+    return learn_rules({k: rows[k].to_numpy(float) for k in columns}, rejected,
+                       weights=np.where(rejected, 1 / shares[0], 1 / shares[1]))
 
 
 def keep_expression(rules: list[Rule], stats: Column) -> Column:
