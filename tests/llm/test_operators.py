@@ -102,6 +102,17 @@ def test_secrets_by_pattern_and_by_novelty(docs):
     assert secret_scan.scan_texts(docs, ["doc_id"]).where(F.size("spans") > 0).count() == 0
 
 
+def test_copied_keys_stay_out_of_the_dictionary(spark):
+    key = "Zq8vK2xW9pLr4TbN7cYf"  # made up for the test
+    copies = [(i, f"{words(1, 60)} auth: {key} {words(2, 30)}") for i in range(50)]
+    others = [(100 + i, f"{words(100 + i, 60)} auth: {key} or open_channel {words(200 + i, 30)}") for i in range(5)]
+    docs = spark.createDataFrame(copies + others, "doc_id long, text string")
+    names = secret_scan.identifiers_near_secrets(docs).decode().split()
+    assert "open_channel" in names and key not in names
+    found = secret_scan.scan_texts(docs, ["doc_id"]).select("spans.kind").collect()
+    assert [r["kind"] for r in found] == [["novel"]] * 55
+
+
 def test_languages(spark, none):
     rows = [(i, words(i, 40, "abcde" if i % 2 else "vwxyz"), "one" if i % 2 else "two") for i in range(200)]
     table = spark.createDataFrame(rows + [(900, None, "one"), (901, "123 !", "one"), (902, words(1, 9), None), (None, words(1, 40, "abcde"), "one")],

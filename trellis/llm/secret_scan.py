@@ -4,15 +4,16 @@ Three patterns find assigned credentials, access keys and long hexadecimal
 strings. Other long strings near a word like ``auth`` or ``secret`` are candidates.
 A candidate is measured by the bytes it adds to the compressed text before it,
 with a dictionary of the identifiers that surround sensitive words anywhere in
-the corpus. Names and prose are put together from known pieces and add little;
+the corpus. Copies of a passage count once there, and strings that are random by
+themselves stay out, so a key does not become known by being copied. Names and prose are put together from known pieces and add little;
 a random key adds about as many bytes as it has characters and is reported.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 import zstandard
@@ -29,8 +30,10 @@ HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
 KINDS = ["assign", "access", "hex", "novel"]
 
 SENSITIVE = re.compile(r"pass(?:word|wd|phrase)|secret|token|credential|api_?key|private_?key|auth|bearer|akia", re.I | re.A)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+LEAST_LENGTH = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}")
 IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]{3,}")
+STRING = re.compile(r"[A-Za-z0-9+/_=-]+")
 
 CONTEXT = 200
 REACH = 64
@@ -48,22 +51,48 @@ def _known(text: str) -> list[Span]:
     return spans + [(m.start(), 2, m.end()) for m in HEXADECIMAL.finditer(text)]
 
 
+def _is_random(scanner: Scanner, text: str, string: re.Match) -> bool:
+    """Whether the text on both sides, without other copies of the string, leaves it novel."""
+    around = text[max(0, string.start() - CONTEXT):string.start()] + text[string.end():string.end() + CONTEXT]
+    around = around.replace(string[0], "")
+    if string[0].isupper():  # constants are words in capitals
+        around = around.upper()
+    return scanner.novelty(around, string[0]) >= NOVELTY
+
+
+def _names(scanner: Scanner, text: str) -> Iterator[tuple[str, int, bool]]:
+    """(identifier, hash of its passage, whether it belongs to a random string) around sensitive words."""
+    end = 0
+    for word in SENSITIVE.finditer(text):
+        start, end = max(end, word.start() - CONTEXT), max(end, word.end() + CONTEXT)
+        passage = int.from_bytes(blake2b(text[start:end].encode(), digest_size=8).digest(), "little", signed=True)
+        for cut in STRING.finditer(text, start, end):
+            if cut.start() == start and start and STRING.match(text, start - 1):
+                continue  # the passage before has it, or it begins out of reach
+            whole = STRING.match(text, cut.start())
+            names = IDENTIFIER.findall(whole[0])
+            if names:
+                random = len(whole[0]) >= LEAST_LENGTH and _is_random(scanner, text, whole)
+                yield from ((name, passage, random) for name in names)
+
+
 def identifiers_near_secrets(docs: DataFrame, text: str = "text", most: int = DICTIONARY_NAMES) -> bytes:
-    """The most frequent identifiers around sensitive words in all texts, the commonest last."""
+    """The identifiers in the most different passages around sensitive words, the commonest last.
+
+    Those that mostly occur in strings which are random without a dictionary are left out.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scanner = Scanner(b"")
         for piece in text_slices(batches):
-            found = Counter()
-            for value in piece.column("text").to_pylist():
-                end = 0
-                for m in SENSITIVE.finditer(value or ""):
-                    start = max(end, m.start() - CONTEXT)
-                    end = max(end, m.end() + CONTEXT)
-                    found.update(IDENTIFIER.findall(value, start, end))
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(found.values(), pa.int64())],
-                                             ["name", "n"])
-
-    names = (docs.select(F.col(text).alias("text")).mapInArrow(run, "name string, n long")
-             .groupBy("name").agg(F.sum("n").alias("n")).where("n > 1"))
+            found = {row for value in piece.column("text").to_pylist() for row in _names(scanner, value or "")}
+            columns = zip(*found, strict=True) if found else ([], [], [])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.bool_()), strict=True)],
+                ["name", "passage", "random"])
+
+    names = (docs.select(F.col(text).alias("text")).mapInArrow(run, "name string, passage long, random boolean")
+             .distinct().groupBy("name").agg(F.count_if(~F.col("random")).alias("n"), F.count_if("random").alias("n_random"))
+             .where("n > 1 and n > n_random"))
     # The dictionary has a fixed number of entries; every text took part in the counts.
     top = names.orderBy(F.desc("n"), "name").limit(most).collect()
     return " ".join(r["name"] for r in reversed(top)).encode()
