@@ -113,6 +113,14 @@ def test_copied_keys_stay_out_of_the_dictionary(spark):
     assert [r["kind"] for r in found] == [["novel"]] * 55
 
 
+def test_secrets_on_both_sides_of_a_sensitive_word():
+    scanner, key = secret_scan.Scanner(b""), "Zq8vK2xW9pLr4TbN7cYf"  # made up for the test
+    assert scanner.scan(f'{{"value": "{key}", "type": "auth"}}') == [(11, 3, 31)]
+    assert scanner.scan(f"{key} # auth key") == [(0, 3, 20)]
+    assert scanner.scan(f"auth{' ' * 64}{key}") == [(68, 3, 88)]
+    assert scanner.scan(f"auth{' ' * 65}{key}{' ' * 65}auth") == []
+
+
 def test_languages(spark, none):
     rows = [(i, words(i, 40, "abcde" if i % 2 else "vwxyz"), "one" if i % 2 else "two") for i in range(200)]
     table = spark.createDataFrame(rows + [(900, None, "one"), (901, "123 !", "one"), (902, words(1, 9), None), (None, words(1, 40, "abcde"), "one")],

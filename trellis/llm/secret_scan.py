@@ -51,6 +51,31 @@ def _known(text: str) -> list[Span]:
     return spans + [(m.start(), 2, m.end()) for m in HEXADECIMAL.finditer(text)]
 
 
+def _candidates(text: str) -> Iterator[tuple[list[tuple[int, int]], tuple[int, int]]]:
+    """Long strings at most ``REACH`` characters before or after a sensitive word.
+
+    Each comes as its long parts between the sensitive words inside it, and as a whole.
+    """
+    words = [m.span() for m in SENSITIVE.finditer(text)]
+    near = 0
+    for m in CANDIDATE.finditer(text) if words else ():
+        while near < len(words) and words[near][1] < m.start() - REACH:
+            near += 1
+        if near == len(words):
+            return
+        if words[near][0] > m.end() + REACH:
+            continue
+        parts, start = [], m.start()
+        for k in range(near, len(words)):
+            if words[k][0] >= m.end():
+                break
+            if words[k][0] >= start:
+                parts.append((start, words[k][0]))
+                start = words[k][1]
+        parts.append((start, m.end()))
+        yield [(s, e) for s, e in parts if e - s >= LEAST_LENGTH], m.span()
+
+
 def _is_random(scanner: Scanner, text: str, string: re.Match) -> bool:
     """Whether the text on both sides, without other copies of the string, leaves it novel."""
     around = text[max(0, string.start() - CONTEXT):string.start()] + text[string.end():string.end() + CONTEXT]
@@ -118,19 +143,20 @@ class Scanner:
         if not text:
             return []
         spans = _known(text)
-        sensitive = [m.end() for m in SENSITIVE.finditer(text)]
         taken = [(s, e) for s, _, e in spans]
-        done = 0
-        for end in sensitive:
-            for m in CANDIDATE.finditer(text, max(end, done), end + REACH + 1):
-                whole = CANDIDATE.match(text, m.start())  # may run past the reach
-                done = whole.end()
-                if any(s < whole.end() and whole.start() < e for s, e in taken):
-                    continue
-                if self.novelty(text[max(0, m.start() - CONTEXT):m.start()], whole[0]) >= NOVELTY:
-                    spans.append((whole.start(), 3, whole.end()))
+        for parts, whole in _candidates(text):
+            novel = [part for part in parts if self._is_secret(text, part, taken)]
+            if not novel and parts != [whole] and self._is_secret(text, whole, taken):
+                novel = [whole]
+            spans += [(start, 3, end) for start, end in novel]
         return sorted(spans)
 
+    def _is_secret(self, text: str, part: tuple[int, int], taken: list[tuple[int, int]]) -> bool:
+        start, end = part
+        if any(s < end and start < e for s, e in taken):
+            return False
+        return self.novelty(text[max(0, start - CONTEXT):start], text[start:end]) >= NOVELTY
+
 
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("kind", T.StringType()),
                                   T.StructField("end", T.IntegerType())]))
