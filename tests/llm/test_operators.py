@@ -161,6 +161,13 @@ def test_repeated_lines(spark, none):
     assert line_dedup.repeated_lines(none, run_folder(spark, "t")).count() == 0
 
 
+def test_short_lines_within_one_edit(spark):
+    lines = ["Read more here.", "Read more here!", "Read more, here.", "a", "b", "Top", "Tops", "none like it"]
+    docs = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id long, text string")
+    found = line_dedup.repeated_lines(docs, run_folder(spark, "t"), min_characters=1).where("near_copy").collect()
+    assert {r["doc_id"] for r in found} == {1, 2, 4, 6}
+
+
 def test_mixing_meets_capped_targets(spark):
     groups = spark.createDataFrame([("a", 10, 1), ("b", 1000, 1), ("c", 0, 3), (None, 500, 2)], "g string, size long, w int")
     found = {r["g"]: (round(r["target"], 6), round(r["rate"], 6)) for r in mixing.balanced_rates(

@@ -9,7 +9,8 @@ Sending every variant of every line across the cluster would multiply the
 corpus. One edit leaves either the first or the last half of a line as it was, so
 lines are first grouped by the hashes of their halves; lines whose halves nobody
 shares have no partner, and the variants of the others are made and joined
-inside their group. Large groups are cut into blocks, and each pair of blocks is
+inside their group. Short lines share their halves with too many others, so they
+are grouped by the hashes of their variants. Large groups are cut into blocks, and each pair of blocks is
 a task of its own.
 
 Lines keep their order: the earliest one by document id and line number stays.
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 from hashlib import blake2b
 
 import numpy as np
@@ -33,8 +35,10 @@ from trellis.llm.textops import text_slices
 from trellis.session import join_path
 from trellis.sources.sinks import stage_table
 
-# In shorter lines one edit can change the meaning; only exact copies count there.
+# In shorter lines one edit can change the meaning; unless asked for, only exact copies count there.
 MIN_CHARACTERS = 16
+# Lines up to this length are grouped by their variants, lines from this length on by their halves.
+SHORT_LINE = 16
 GROUP_LIMIT = 500
 
 
@@ -51,6 +55,17 @@ def _halves(line: str) -> list[str]:
     return out
 
 
+def _variants(line: str) -> set[str]:
+    """The line and what is left of it after deleting one character."""
+    return {line, *(line[:k] + line[k + 1:] for k in range(len(line)))}
+
+
+def _group_keys(line: str) -> list[str]:
+    """Lines within one edit of each other have a key in common."""
+    keys = [f"={v}" for v in _variants(line)] if len(line) <= SHORT_LINE else []
+    return keys + (_halves(line) if len(line) >= SHORT_LINE else [])
+
+
 def _each_line(docs: DataFrame, key: str, text: str, columns: list[T.StructField], make) -> DataFrame:
     """Rows that ``make(ids, numbers, lines)`` builds from the non-blank lines of each text."""
     schema = T.StructType([T.StructField("doc_id", docs.schema[key].dataType), *columns])
@@ -81,8 +96,8 @@ def _numbered(ids, numbers, lines):
     return ids, numbers, digest[:, 0], digest[:, 1]
 
 
-def _half_keys(ids, numbers, lines):
-    keys = [_halves(x) if len(x) >= MIN_CHARACTERS else [] for x in lines]
+def _line_keys(ids, numbers, lines, min_characters):
+    keys = [_group_keys(x) if len(x) >= min_characters else [] for x in lines]
     digest, count = _digests(lines, 16), [len(k) for k in keys]
     return (np.repeat(ids, count), np.repeat(digest[:, 0], count),
             _digests([h for k in keys for h in k], 8)[:, 0])
@@ -109,7 +124,7 @@ def close_pairs(lines: list[str]) -> list[tuple[int, int]]:
     for i, line in enumerate(lines):
         # The common beginning of the group is the same in every variant.
         rest = line[max(head - 1, 0):]
-        for variant in {rest, *(rest[:k] + rest[k + 1:] for k in range(len(rest)))}:
+        for variant in _variants(rest):
             variants[hash(variant)].append(i)
     pairs = {(i, j) for at in variants.values() if len(at) > 1 for n, i in enumerate(at) for j in at[n + 1:]}
     return [(i, j) for i, j in sorted(pairs) if lines[i] != lines[j] and within_one_edit(lines[i], lines[j])]
@@ -136,19 +151,22 @@ def _near_copies(groups: DataFrame) -> DataFrame:
     return groups.repartition("task").sortWithinPartitions("task").mapInArrow(run, "a long, b long").distinct()
 
 
-def repeated_lines(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text",
+                   min_characters: int = MIN_CHARACTERS) -> DataFrame:
     """``(doc_id, line_no, copy, near_copy)`` for every line of every text that is not blank.
 
     ``copy`` marks lines equal to an earlier one, ``near_copy`` the first
-    occurrence of a line within one edit of an earlier, different line. Null texts
-    have no lines; documents with a null id are left out. Intermediate tables go
-    to the new ``folder``.
+    occurrence of a line within one edit of an earlier, different line, where both
+    have at least ``min_characters``; 1 compares all lines. Null texts have no
+    lines; documents with a null id are left out. Intermediate tables go to the
+    new ``folder``.
     """
     docs = docs.where(F.col(key).isNotNull())
     lines = stage_table(_each_line(docs, key, text, _LINE, _numbered), join_path(folder, "lines"))
     first = stage_table(lines.groupBy("a", "b").agg(F.min(F.struct("doc_id", "line_no")).alias("first")),
                         join_path(folder, "first"))
-    halves = _each_line(docs, key, text, [T.StructField("a", T.LongType()), T.StructField("half", T.LongType())], _half_keys)
+    halves = _each_line(docs, key, text, [T.StructField("a", T.LongType()), T.StructField("half", T.LongType())],
+                        partial(_line_keys, min_characters=min_characters))
     halves = stage_table(halves.select("a", "half").distinct(), join_path(folder, "halves"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
     spread = in_blocks(halves.join(shared, "half"), "half", GROUP_LIMIT, "a")
