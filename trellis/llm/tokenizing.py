@@ -10,20 +10,22 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from trellis.llm.textops import text_slices
+from trellis.llm.textops import SLICE_BYTES, text_slices
 
 # Words a worker remembers before it starts afresh; about 200 MB.
 REMEMBERED_WORDS = 1_000_000
 
+MARKS = b"!#$%&*,.:;?|"
+
 
 class Encoder:
     """``encode(texts)`` gives each text's ids as little-endian unsigned integers of ``width`` bytes."""
@@ -41,11 +43,11 @@ class Encoder:
             self._ends_word = np.array([t.endswith(suffix) for t in tokens])
         self._known: dict[bytes, bytes] = {}
         added = self._tokenizer.get_added_tokens_decoder().values()
-        self._added = [t.content.lower().encode() for t in added]
+        self._added = [t.content.lower() for t in added]
         one = lambda text: self._whole([text])[0]
         self._by_word = one(" ab  cd,\n\tef ") == one("ab") + one("cd,") + one("ef")
         self._folds = one("Ab") == one("ab")
-        self._marks = {m: one(m.decode()) for m in (b".", b",") if one("ab" + m.decode()) == one("ab") + one(m.decode())}
+        self._endings: dict[bytes, bytes | None] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         kind = f"<u{self.width}"
@@ -73,28 +75,48 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self._by_word:
             return self._whole(texts)
-        raw = [t.encode() for t in texts]
-        low = [t.lower() for t in raw]
-        whole = [any(a in t for a in self._added) for t in low]
-        words = [[] if w else (l if self._folds else r).split() for r, l, w in zip(raw, low, whole, strict=True)]
-        self._learn(set(chain.from_iterable(words)))
-        known = self._known
-        return [self._whole([t])[0] if w else b"".join([known[x] for x in ws])
-                for t, w, ws in zip(texts, whole, words, strict=True)]
+        texts = pa.array(texts, pa.large_string())
+        low = pc.ascii_lower(texts)
+        whole = np.zeros(len(texts), bool)
+        for token in self._added:
+            whole |= pc.match_substring(low, token).to_numpy(zero_copy_only=False)
+        lists = pc.ascii_split_whitespace(low if self._folds else texts)
+        words = lists.flatten().cast(pa.large_binary()).dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(set(different))
+        ids = pa.array([self._known[w] for w in different], pa.large_binary()).take(words.indices)
+        # The ids of all words lie end to end in the array's buffer, so a text's ids are one slice of it.
+        _, offsets, data = ids.buffers()
+        cuts = np.frombuffer(offsets, np.int64)[lists.offsets.to_numpy()].tolist()
+        data = data.to_pybytes() if data else b""
+        return [self._whole([texts[i].as_py()])[0] if w else data[a:b]
+                for i, (w, a, b) in enumerate(zip(whole, cuts[:-1], cuts[1:], strict=True))]
+
+    def _ending(self, mark: bytes) -> bytes | None:
+        """Ids that ``mark`` adds at the end of a word of letters; None if the two are not encoded apart."""
+        if mark not in self._endings:
+            word, alone, both = self._whole(["ab", mark.decode(), "ab" + mark.decode()])
+            self._endings[mark] = alone if both == word + alone else None
+        return self._endings[mark]
 
     def _learn(self, words: set[bytes]) -> None:
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
-        known, marks = self._known, self._marks
+            self._endings.clear()
+        known = self._known
         new = words.difference(known)
-        marked = [w for w in new if w[-1:] in marks and w[:-1].decode().isalpha()]
-        new.difference_update(marked)
-        new.update(s for w in marked if (s := w[:-1]) not in known)
+        marked = []
+        for word in new:
+            stem = word.rstrip(MARKS)
+            if len(stem) < len(word) and stem.decode().isalpha() and self._ending(word[len(stem):]) is not None:
+                marked.append((word, stem))
+        new.difference_update([w for w, _ in marked])
+        new.update(stem for _, stem in marked if stem not in known)
         plain = [w for w in new if w.decode().isalpha()]
         known.update(zip(plain, self._plain(plain), strict=True))
         other = list(new.difference(plain))
         known.update(zip(other, self._whole([w.decode() for w in other]), strict=True))
-        known.update((w, known[w[:-1]] + marks[w[-1:]]) for w in marked)
+        known.update((w, known[stem] + self._endings[w[len(stem):]]) for w, stem in marked)
 
 
 _encoders: dict[int, Encoder] = {}
@@ -125,7 +147,7 @@ def tokenize(docs: DataFrame, key: str, tokenizer_path: str, end_id: int | None
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(definition.value)
         end = b"" if end_id is None else end_id.to_bytes(encoder.width, "little")
-        for piece in text_slices(batches):
+        for piece in text_slices(batches, max_bytes=4 * SLICE_BYTES):
             texts = [t or "" for t in piece.column("text").to_pylist()]
             ids = pa.array([x + end for x in encoder.encode(texts)], pa.binary())
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), ids.cast(arrow.field("ids").type)], schema=arrow)
