@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from trellis.session import CHECKPOINT_CONF, ensure_checkpoint_dir, run_folder
 
 
@@ -25,6 +27,7 @@ class _Conf:
 
 class _Context:
     applicationId = "app-test-fallback"
+    master = "local"
 
     def __init__(self):
         self.checkpoint_dir = None
@@ -57,3 +60,11 @@ def test_prefers_an_existing_context_checkpoint_dir():
     session.sparkContext.applicationId = "app-test-context"
     session.sparkContext.checkpoint_dir = "hdfs://cluster/shared/ckpt"
     assert ensure_checkpoint_dir(session) == "hdfs://cluster/shared/ckpt"
+
+
+def test_refuses_to_invent_a_folder_on_a_cluster():
+    session = _Session()
+    session.sparkContext.applicationId = "app-test-cluster"
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=CHECKPOINT_CONF):
+        ensure_checkpoint_dir(session)

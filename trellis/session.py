@@ -64,7 +64,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not current and sc.getCheckpointDir():
         current = sc.getCheckpointDir()
     if not current:
-        if not sc.master.startswith("local["):
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
         current = tempfile.mkdtemp(prefix="trellis-ckpt-")
         _LOCAL_FALLBACK[sc.applicationId] = current
