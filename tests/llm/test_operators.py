@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from trellis.llm import (
     decontaminate, language_id, line_dedup, mixing, near_dedup, quality_rules, secret_scan, token_codec, token_counts,
@@ -90,8 +91,23 @@ def test_ends_of_documents_across_files(spark, scratch):
     for n, (a, b) in enumerate([(0, 3), (3, 5), (5, 5), (5, 12)]):
         with open(f"{scratch}/part-{n}", "wb") as file:
             file.write(ids[a:b].tobytes())
-    found = token_counts.document_lengths(spark, scratch, 1, 2).orderBy("document").collect()
-    assert [tuple(r) for r in found] == [(0, 0, 2, True), (1, 2, 5, True), (2, 7, 1, True), (3, 8, 3, True), (4, 11, 1, False)]
+    # Files larger than the last argument are cut into records.
+    for whole in (1 << 20, 5):
+        found = token_counts.document_lengths(spark, scratch, 1, 2, whole).orderBy("document").collect()
+        assert [tuple(r)[:4] for r in found] == [(0, 0, 2, True), (1, 2, 5, True), (2, 7, 1, True), (3, 8, 3, True), (4, 11, 1, False)]
+        assert [(r["file"][-1], r["place"]) for r in found[:4]] == [("0", 0), ("3", 0), ("3", 1), ("3", 2)]
+
+
+def test_flat_files_name_their_documents(spark, scratch):
+    tokenizer = Tokenizer(models.WordLevel({'"': 0, "a": 1, "b": 2, "?": 3}, "?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokenizer.save(f"{scratch}/words.json")
+    texts = {7: 'a " b "', 3: None, 5: "", 9: "b " * 70_000, 1: '"'}
+    rows = spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(3)
+    token_counts.write_flat(rows, "doc_id", f"{scratch}/words.json", f"{scratch}/flat", 65535, 2)
+    found = (token_counts.document_lengths(spark, f"{scratch}/flat/kind=ids", 65535, 2).withColumn("task", token_counts.task_of("file"))
+             .join(token_counts.read_keys(spark, f"{scratch}/flat", 65535, 2), ["task", "place"]))
+    assert {int(r["key"]): r["n_tokens"] for r in found.collect()} == {i: len((t or "").split()) + 1 for i, t in texts.items()}
 
 
 def test_secrets_by_pattern_and_by_novelty(docs):
