@@ -151,8 +151,8 @@ def photo_sightings(uploads: DataFrame, reads: DataFrame, threshold: float = PLA
     return sightings_of(accepted_messages(uploads).select("seq", "filename", "digest"), parse_plate_reads(reads, threshold))
 
 
-def index_pushes(sightings: DataFrame) -> DataFrame:
-    """The four list pushes of each sighting: store, list_key, value, confidence, seq, pos."""
+def index_pushes(sightings: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """The four list pushes of each sighting: store, list_key, value, confidence, seq, pos and ``keep``."""
     no_conf = F.lit(None).cast("double")
     per_store = F.array(
         F.struct(F.lit("plates_by_digest").alias("store"), F.col("digest").alias("list_key"),
@@ -164,8 +164,8 @@ def index_pushes(sightings: DataFrame) -> DataFrame:
         F.struct(F.lit("names_by_plate").alias("store"), F.col("plate").alias("list_key"),
                  F.col("name").alias("value"), no_conf.alias("confidence")),
     )
-    return (sightings.select("seq", "pos", F.explode(per_store).alias("x"))
-            .select("x.store", "x.list_key", "x.value", "x.confidence", "seq", "pos"))
+    return (sightings.select("seq", "pos", *keep, F.explode(per_store).alias("x"))
+            .select("x.store", "x.list_key", "x.value", "x.confidence", "seq", "pos", *keep))
 
 
 def _index(sightings: DataFrame, key: str, value_cols: list[str], alias: str, key_alias: str) -> DataFrame:

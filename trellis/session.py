@@ -87,6 +87,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/trellis-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def table_folder(spark: SparkSession, name: str) -> str:
+    """The folder of a table that every run of a job brings up to date (see ``sources.versions``)."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/trellis-tables/{name}"
+
+
 def join_path(folder: str, *parts: str) -> str:
     """Join path parts with '/', which also suits URIs such as hdfs:// or s3a://."""
     return "/".join([folder.rstrip("/"), *parts]) if "://" in folder else os.path.join(folder, *parts)
