@@ -1,5 +1,6 @@
 """Streams equal their batch jobs, across batch splits, restarts and replays."""
 
+import glob
 import os
 import shutil
 
@@ -11,6 +12,7 @@ from compare import rows_equal
 from trellis.plans import photos as P
 from trellis.sources.tables import read_table
 from trellis.streaming import photos as SP
+from trellis.streaming.late_reads import read_stream, stream_late_plate_reads
 
 PARTS = 5
 
@@ -50,7 +52,7 @@ def test_index_stream_with_restart_equals_batch(spark, sf001, parts, scratch):
     SP.stream_index_updates(_stream(spark, source), reads, out, ckpt, with_side_tables=True)
     SP.stream_index_updates(_stream(spark, source), reads, out, ckpt, with_side_tables=True)  # nothing new
     uploads = read_table(spark, sf001, "photo_uploads")
-    assert len([d for d in os.listdir(os.path.join(out, "pushes")) if d.startswith("batch=")]) >= PARTS
+    assert len(glob.glob(os.path.join(out, "pushes", "merge=*", "batch=*"))) >= PARTS
     rows_equal(SP.read_indexes(spark, out, stored).collect(), P.photo_indexing(uploads, reads, stored).collect())
     rows_equal(SP.read_indexes(spark, out).collect(),
                P.build_indexes(P.photo_sightings(uploads, reads)).collect())
@@ -70,6 +72,45 @@ def test_replayed_batch_adds_nothing(spark, sf001, scratch):
     assert SP.read_geotags(spark, scratch).count() == P.photo_geotags(uploads).count()
 
 
+def test_merged_lists_equal_the_batch_job_and_leave_few_batches_to_read(spark, sf001, parts, scratch):
+    source, out, ckpt = (os.path.join(scratch, x) for x in ("source", "out", "ckpt"))
+    reads, uploads = read_table(spark, sf001, "plate_reads"), read_table(spark, sf001, "photo_uploads")
+    for some in (parts[3:], parts[:3]):  # later photos first: a value's first arrival can still move back
+        _feed(some, source)
+        SP.stream_index_updates(_stream(spark, source), reads, out, ckpt, per_merge=2)
+    expected = P.build_indexes(P.photo_sightings(uploads, reads)).collect()
+    rows_equal(SP.read_indexes(spark, out).collect(), expected)
+    pushed = [f for f in SP.read_pushes(spark, out).inputFiles() if "/pushes/" in f]
+    assert {f.split("/merge=")[1].split("/attempt")[0] for f in pushed} == {"2/batch=4"}
+    write = SP.index_batch_writer(reads, out, False, per_merge=2)
+    for batch in (3, 4, 5):  # batch 3 is replayed after its merge, and 5 merges again
+        write(SP.message_stream(uploads), batch)
+    rows_equal(SP.read_indexes(spark, out).collect(), expected)
+    assert not [f for f in SP.read_pushes(spark, out).inputFiles() if "/pushes/" in f]
+
+
+def test_photos_and_reads_may_both_be_late(spark, sf001, parts, scratch):
+    uploads, reads = read_table(spark, sf001, "photo_uploads"), read_table(spark, sf001, "plate_reads")
+    photos, outputs, out, ckpt = (os.path.join(scratch, x) for x in ("photos", "outputs", "out", "ckpt"))
+    os.makedirs(photos)
+    halves = [reads.where("seq % 2 = 0"), reads.where("seq % 2 = 1"), reads.where("seq % 5 = 0")]  # some come twice
+
+    def run():
+        stream_late_plate_reads(_stream(spark, photos), read_stream(spark, outputs, max_files_per_trigger=1), out, ckpt)
+        return {tuple(r) for r in spark.read.parquet(out).collect()}
+
+    halves[0].coalesce(1).write.mode("append").parquet(outputs)
+    so_far = run()
+    for step in (lambda: _feed(parts[:3], photos), lambda: halves[1].coalesce(1).write.mode("append").parquet(outputs),
+                 lambda: halves[2].coalesce(1).write.mode("append").parquet(outputs), lambda: _feed(parts[3:], photos)):
+        step()
+        now = run()  # each run restarts the query from its checkpoint
+        assert so_far <= now
+        so_far = now
+    assert len(so_far) > 20
+    rows_equal(spark.read.parquet(out).collect(), P.photo_sightings(uploads, reads).collect())
+
+
 def test_sightings_and_geotag_streams_with_restart(spark, sf001, parts, scratch):
     reads = read_table(spark, sf001, "plate_reads")
     uploads = read_table(spark, sf001, "photo_uploads")

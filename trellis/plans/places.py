@@ -22,7 +22,7 @@ def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column)
     """Distance over the surface of a sphere of the earth's size; accurate for near places too."""
     half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), 2)
     inside = half(lat_a, lat_b) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * half(lon_a, lon_b)
-    return 2 * EARTH_KM * F.asin(F.sqrt(F.least(inside, F.lit(1.0))))
+    return 2 * EARTH_KM * F.asin(F.sqrt(F.when(inside > 1, 1.0).otherwise(inside)))
 
 
 def on_earth(lat: str = "lat", lon: str = "lon") -> Column:

@@ -56,8 +56,8 @@ def publish(df: DataFrame, table: str, key: list[str] | None = None, slots: int
     version = f"version-{uuid.uuid4().hex}"
     path = join_path(table, version)
     if key:
-        # Rows of one key stay in one folder; within it, they may come from several tasks.
-        df.withColumn("_slot", _slot(key, slots)).repartition("_slot", *key).write.partitionBy("_slot").parquet(path)
+        # One task writes each folder, unless a key holds so much that adaptive execution deals it to several.
+        df.withColumn("_slot", _slot(key, slots)).hint("rebalance", "_slot").write.partitionBy("_slot").parquet(path)
     else:
         df.write.parquet(path)
     line = {"number": last["number"] + 1 if last else 0, "version": version, "slots": slots if key else None,

@@ -11,13 +11,18 @@ Progress lives in one checkpoint per query. File sinks commit each batch once;
 ``foreachBatch`` sinks write a new folder for every attempt at a batch, and readers
 take the last attempt of each batch, so a replayed batch adds nothing. A stopped
 query restarted on the same checkpoint resumes where it stopped.
+
+The lookup lists are kept current as a table of every value's first arrival, which
+takes in the batches written since after every ``BATCHES_PER_MERGE``-th of them. So
+readers merge that table with a few recent batches, however long the stream has run.
 """
 
 from __future__ import annotations
 
-import time
+import re
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +36,7 @@ from trellis.plans import photos as P
 from trellis.session import ensure_checkpoint_dir, join_path, run_folder
 from trellis.sources.photos import message_key
 from trellis.sources.tables import SCHEMAS, read_table
+from trellis.sources.versions import current, note_of, publish
 
 SUBSCRIBERS = ["indexer", "geotagger"]
 
@@ -45,7 +51,8 @@ def photo_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parqu
     return reader.parquet(source_dir)
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+def run_writer(writer, available_now: bool) -> StreamingQuery:
+    """Start a streaming query; with ``available_now``, wait until it has taken in all that is there."""
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination()
@@ -91,7 +98,7 @@ def stream_photo_sightings(stream: DataFrame, reads: DataFrame, out_dir: str, ch
     """Continuously append plate sightings to a parquet table."""
     writer = (sightings_stream(stream, reads).writeStream.format("parquet")
               .option("path", out_dir).option("checkpointLocation", checkpoint).outputMode("append"))
-    return _run(writer, available_now)
+    return run_writer(writer, available_now)
 
 
 def stream_geotags(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
@@ -99,7 +106,7 @@ def stream_geotags(stream: DataFrame, out_dir: str, checkpoint: str, available_n
     """Continuously append the coordinates of accepted photos to a parquet table."""
     writer = (geotag_stream(stream, key).writeStream.format("parquet")
               .option("path", out_dir).option("checkpointLocation", checkpoint).outputMode("append"))
-    return _run(writer, available_now)
+    return run_writer(writer, available_now)
 
 
 def stream_fan_out(make_stream: Callable[[], DataFrame], out_dir: str, checkpoint_dir: str,
@@ -115,7 +122,7 @@ def stream_fan_out(make_stream: Callable[[], DataFrame], out_dir: str, checkpoin
         writer = (delivered.writeStream.format("parquet").queryName(f"fan_out_{name}")
                   .option("path", join_path(out_dir, name))
                   .option("checkpointLocation", join_path(checkpoint_dir, name)).outputMode("append"))
-        queries.append(_run(writer, available_now))
+        queries.append(run_writer(writer, available_now))
     return queries
 
 
@@ -141,76 +148,107 @@ def message_stream(stream: DataFrame) -> DataFrame:
     return with_gps_fields(narrow).dropDuplicates(keys)
 
 
-def index_batch_writer(reads: DataFrame, out_dir: str, with_side_tables: bool):
+BATCHES_PER_MERGE = 20
+
+PUSH_SCHEMA = "store string, list_key string, value string, confidence double, seq bigint, pos int"
+EMPTY_STORES = "store string, list_key string, pos int, value string, confidence double"
+
+
+def _append_attempt(rows: DataFrame, folder: str) -> None:
+    """Write a batch's rows to a folder of their own, numbered after earlier attempts at the batch."""
+    try:
+        files = rows.sparkSession.read.schema(rows.schema).parquet(folder).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        files = []
+    earlier = [int(n) for f in files for n in re.findall(r"/attempt=(\d+)/", f)]
+    rows.write.mode("append").parquet(join_path(folder, f"attempt={max(earlier, default=-1) + 1}"))
+
+
+def _batch_folder(out_dir: str, name: str, batch_id: int, per_merge: int) -> str:
+    """Batches that one merge takes in lie in one folder, which is all that readers open."""
+    return join_path(out_dir, name, f"merge={batch_id // per_merge}", f"batch={batch_id}")
+
+
+def index_batch_writer(reads: DataFrame, out_dir: str, with_side_tables: bool, per_merge: int = BATCHES_PER_MERGE):
     plates = parsed_plates_once(reads)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        part = f"batch={batch_id}/attempt={time.time_ns()}"
         batch = batch.persist()
         accepted = batch.where("accepted")
         sightings = P.sightings_of(accepted.select("seq", "filename", "digest"), plates)
-        firsts = first_arrivals(P.index_pushes(sightings), ["store", "list_key"], ["value", "confidence"],
-                                P.SIGHTING_ORDER)
-        firsts.write.parquet(join_path(out_dir, "pushes", part))
+        put = lambda rows, name: _append_attempt(rows, _batch_folder(out_dir, name, batch_id, per_merge))
+        put(_first_pushes(P.index_pushes(sightings)), "pushes")
         if with_side_tables:
             lat, lon = signed_coordinates("lat", "lat_ref", "lon", "lon_ref")
-            (accepted.select("seq", "digest", lat.alias("lat"), lon.alias("lon"))
-             .write.parquet(join_path(out_dir, "geotags", part)))
-            (batch.where(~F.col("accepted")).select("seq", "filename", "reason")
-             .write.parquet(join_path(out_dir, "rejected", part)))
+            put(accepted.select("seq", "digest", lat.alias("lat"), lon.alias("lon")), "geotags")
+            put(batch.where(~F.col("accepted")).select("seq", "filename", "reason"), "rejected")
         batch.unpersist()
+        if batch_id % per_merge == per_merge - 1:
+            publish(_first_pushes(read_pushes(batch.sparkSession, out_dir)), join_path(out_dir, "arrivals"),
+                    ["store", "list_key"], note=batch_id // per_merge)
     return write
 
 
+def _first_pushes(pushes: DataFrame) -> DataFrame:
+    return first_arrivals(pushes, ["store", "list_key"], ["value", "confidence"], P.SIGHTING_ORDER)
+
+
 def stream_index_updates(stream: DataFrame, reads: DataFrame, out_dir: str, checkpoint: str,
-                         with_side_tables: bool = False, available_now: bool = True) -> StreamingQuery:
+                         with_side_tables: bool = False, available_now: bool = True,
+                         per_merge: int = BATCHES_PER_MERGE) -> StreamingQuery:
     """Record, per batch, the first arrival of every (list, value) the batch pushes.
 
-    With ``with_side_tables`` each batch also writes the geotags of its
-    accepted photos and its rejected uploads.
+    With ``with_side_tables`` each batch also writes the geotags of its accepted
+    photos and its rejected uploads. Keep ``per_merge`` the same across restarts.
     """
     writer = (message_stream(stream).writeStream
-              .foreachBatch(index_batch_writer(reads, out_dir, with_side_tables))
+              .foreachBatch(index_batch_writer(reads, out_dir, with_side_tables, per_merge))
               .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return run_writer(writer, available_now)
 
 
-def _batch_table(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
-    path = join_path(out_dir, name)
+def _batch_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     try:
-        rows = spark.read.parquet(path)
-        # Spark repeats a batch until it succeeds, so the last attempt is the whole one.
-        last = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-        return rows.join(last, ["batch", "attempt"], "left_semi").select(*[c.split()[0] for c in schema.split(",")])
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-
-
-PUSH_SCHEMA = "store string, list_key string, value string, confidence double, seq bigint, pos int"
-EMPTY_STORES = "store string, list_key string, pos int, value string, confidence double"
+        rows = spark.read.option("basePath", folder).schema(f"{schema}, merge int, batch bigint, attempt int").parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    # Spark repeats a batch until it succeeds, so the last attempt is the whole one.
+    last = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return rows.join(last, ["batch", "attempt"], "left_semi").select(*[c.split()[0] for c in schema.split(", ")])
+
+
+def read_pushes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every value's first arrival up to the last merge, and what the batches since have pushed."""
+    arrivals, merged = join_path(out_dir, "arrivals"), -1
+    known = current(spark, arrivals)
+    if known is not None:
+        merged = note_of(spark, arrivals)
+    recent = _batch_table(spark, join_path(out_dir, "pushes", f"merge={merged + 1}"), PUSH_SCHEMA)
+    return recent if known is None else known.unionByName(recent)
 
 
 def read_indexes(spark: SparkSession, out_dir: str, stored: DataFrame | None = None) -> DataFrame:
     """The four lists in long form: ``stored`` (or empty) plus every pushed value, newest first.
 
-    First arrivals are merged across batches here, so batch boundaries,
-    replays and the order batches arrived in do not change the lists.
+    First arrivals are merged across batches, so batch boundaries, replays and the
+    order batches arrived in do not change the lists.
     """
-    pushes = _batch_table(spark, out_dir, "pushes", PUSH_SCHEMA)
     if stored is None:
         stored = spark.createDataFrame([], EMPTY_STORES)
-    return push_if_absent(stored.select("store", "list_key", "pos", "value", "confidence"), pushes,
-                            P.SIGHTING_ORDER)
+    return push_if_absent(stored.select("store", "list_key", "pos", "value", "confidence"), read_pushes(spark, out_dir),
+                          P.SIGHTING_ORDER)
 
 
 def read_geotags(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _batch_table(spark, out_dir, "geotags", "seq bigint, digest string, lat double, lon double")
+    return _batch_table(spark, join_path(out_dir, "geotags"), "seq bigint, digest string, lat double, lon double")
 
 
 def read_rejected(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _batch_table(spark, out_dir, "rejected", "seq bigint, filename string, reason string")
+    return _batch_table(spark, join_path(out_dir, "rejected"), "seq bigint, filename string, reason string")
 
 
 # --------------------------------------------------------------------------
