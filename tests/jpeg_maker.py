@@ -38,21 +38,17 @@ def _ifd(order, entries, start):
     return struct.pack(order + "H", n) + body + struct.pack(order + "L", 0) + blob
 
 
-def exif_jpeg(gps: list | None, make: str = "TestCam", big_endian: bool = False) -> bytes:
-    """JPEG bytes whose EXIF has Make and, when ``gps`` is given, a GPS IFD of (tag, type, values)."""
+def exif_jpeg(gps: list | None, make: str = "TestCam", big_endian: bool = False, shot: list | None = None) -> bytes:
+    """JPEG bytes whose EXIF has Make and, when given, a GPS IFD and an Exif IFD of (tag, type, values)."""
     order = ">" if big_endian else "<"
     header = (b"MM" if big_endian else b"II") + struct.pack(order + "HL", 42, 8)
-    ifd0_entries = [(0x010F, ASCII, make)]
-    if gps is not None:
-        ifd0_entries.append((0x8825, LONG, [0]))
-    ifd0 = _ifd(order, ifd0_entries, 8)
-    if gps is not None:
-        gps_start = 8 + len(ifd0)
-        ifd0_entries[-1] = (0x8825, LONG, [gps_start])
-        ifd0 = _ifd(order, ifd0_entries, 8)
-        tiff = header + ifd0 + _ifd(order, gps, gps_start)
-    else:
-        tiff = header + ifd0
+    directories = {tag: entries for tag, entries in ((0x8769, shot), (0x8825, gps)) if entries is not None}
+    main = lambda at: _ifd(order, [(0x010F, ASCII, make), *[(tag, LONG, [at.get(tag, 0)]) for tag in directories]], 8)
+    at, body = {}, b""
+    for tag, entries in directories.items():
+        at[tag] = 8 + len(main({})) + len(body)
+        body += _ifd(order, entries, at[tag])
+    tiff = header + main(at) + body
     app1 = b"Exif\x00\x00" + tiff
     jfif = b"\xff\xe0" + struct.pack(">H", 16) + b"JFIF\x00\x01\x01\x00\x00\x01\x00\x01\x00\x00"
     return b"\xff\xd8" + jfif + b"\xff\xe1" + struct.pack(">H", len(app1) + 2) + app1 + b"\xff\xd9"

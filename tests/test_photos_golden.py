@@ -115,9 +115,19 @@ def test_geotags_from_generated_jpegs(spark, big_endian):
         assert got[seq] == (None, None)
 
 
+def test_texts_keep_inner_zero_bytes_and_directories_stay_apart(spark):
+    content = exif_jpeg(None, make="One\x00Two", shot=[(0x0110, 2, "Sub"), (0x9003, 2, "2014:10:01 08:00:00")])
+    row = P.extract_exif(_uploads(spark, [(1, "a.jpg", content)])).first()
+    assert row["tags"]["Make"] == "One\x00Two" and "Model" not in row["tags"]
+    assert row["exif"] == {"Model": "Sub", "DateTimeOriginal": "2014:10:01 08:00:00"}
+    reads = spark.createDataFrame([], "seq long, payload string")
+    photo = P.photo_catalogue(_uploads(spark, [(1, "a.jpg", content)]), reads).first()
+    assert (photo["make"], photo["model"]) == ("One\x00Two", None)
+
+
 def test_exif_table_names_tags(spark):
     content = exif_jpeg(gps_block([(1, 1), (2, 1), (3, 1)], "N", [(4, 1), (5, 1), (6, 1)], "E"), make="Acme")
-    tags, gps = read_exif(content)
+    tags, _, gps = read_exif(content)
     assert tags[0x010F] == "Acme" and gps[1] == "N" and gps[2] == [(1, 1), (2, 1), (3, 1)]
     row = P.extract_exif(_uploads(spark, [(1, "a.jpg", content), (2, "b.txt", b"hello")])).orderBy("seq").collect()
     assert row[0]["has_exif"] and row[0]["tags"]["Make"] == "Acme" and row[0]["gps"]["GPSLatitudeRef"] == "N"
@@ -246,15 +256,6 @@ def test_recognizer_output_is_one_row_per_content_across_tasks(spark):
         (hashlib.md5(v).hexdigest(), v.decode()) for v in (b"a", b"ab", b"abc"))
 
 
-def test_recorded_recognitions_one_per_digest(spark, sf001):
-    uploads, reads = read_table(spark, sf001, "photo_uploads"), read_table(spark, sf001, "plate_reads")
-    rec = P.recorded_recognitions(uploads, reads)
-    assert rec.count() == rec.select("digest").distinct().count() == uploads.select(F.md5("content")).distinct().count()
-    read_digests = (reads.where(F.col("payload").isNotNull()).join(uploads, "seq")
-                    .select(F.md5("content").alias("digest")).distinct())
-    assert rec.where(F.col("payload").isNotNull()).count() == read_digests.count()
-
-
 def test_sanitized_name_collisions(spark):
     # Made-up names: three spellings of one stored name, one rejected, one unique.
     uploads = _uploads(spark, [(1, "café.jpg", b"1"), (2, "cafe.jpg", b"2"), (3, "../cafe.jpg", b"3"),

@@ -100,7 +100,7 @@ class _Tiff:
             return None
         raw = self.data[start:start + total]
         if typ == 2:
-            return raw.split(b"\x00", 1)[0].decode("latin-1")
+            return raw.removesuffix(b"\x00").decode("latin-1")
         if typ == 7:
             return raw
         if typ in (5, 10):
@@ -155,8 +155,8 @@ def _exif_block(content: bytes) -> bytes | None:
     return None
 
 
-def read_exif(content: bytes | None) -> tuple[dict[int, object], dict[int, object]] | None:
-    """(tags, gps) decoded from JPEG bytes; None when there is no readable EXIF."""
+def read_exif(content: bytes | None) -> tuple[dict[int, object], dict[int, object], dict[int, object]] | None:
+    """Tags of the main image, of its Exif directory and of its GPS directory; None when there is no readable EXIF."""
     block = _exif_block(content or b"")
     if block is None or len(block) < 8 or block[:2] not in (b"II", b"MM"):
         return None
@@ -165,16 +165,12 @@ def read_exif(content: bytes | None) -> tuple[dict[int, object], dict[int, objec
     if header is None or header[0] != 42:
         return None
     tags = tiff.ifd(header[1])
-    gps: dict[int, object] = {}
-    for pointer_tag in (EXIF_IFD_POINTER, GPS_IFD_POINTER):
+    def directory(pointer_tag: int) -> dict[int, object]:
         pointer = tags.get(pointer_tag)
-        if isinstance(pointer, list) and len(pointer) == 1 and isinstance(pointer[0], int):
-            sub = tiff.ifd(pointer[0])
-            if pointer_tag == GPS_IFD_POINTER:
-                gps = sub
-            else:
-                tags.update({k: v for k, v in sub.items() if k not in tags})
-    return tags, gps
+        found = isinstance(pointer, list) and len(pointer) == 1 and isinstance(pointer[0], int)
+        return tiff.ifd(pointer[0]) if found else {}
+
+    return tags, directory(EXIF_IFD_POINTER), directory(GPS_IFD_POINTER)
 
 
 # Segments the JVM-side walk steps over before giving up and sending the whole file.
@@ -249,7 +245,8 @@ def _rationals(value) -> list[dict] | None:
 
 
 def _ref(value) -> str | None:
-    return value if isinstance(value, str) else None
+    """A reference letter such as N, without what may fill up its field."""
+    return value.split("\x00", 1)[0] if isinstance(value, str) else None
 
 
 RATIONALS = T.ArrayType(T.StructType([T.StructField("num", T.LongType()), T.StructField("den", T.LongType())]))
@@ -264,6 +261,7 @@ GPS_FIELDS = T.StructType([
 EXIF_FIELDS = T.StructType([
     T.StructField("has_exif", T.BooleanType()),
     T.StructField("tags", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("exif", T.MapType(T.StringType(), T.StringType())),
     T.StructField("gps", T.MapType(T.StringType(), T.StringType())),
     *GPS_FIELDS.fields,
 ])
@@ -276,10 +274,11 @@ def _decode_batch(batch: pa.RecordBatch, passthrough: list[str], full: bool, out
     extra: dict[str, list] = {f.name: [] for f in (EXIF_FIELDS if full else GPS_FIELDS).fields}
     for content in contents:
         decoded = read_exif(content)
-        tags, gps = decoded if decoded else ({}, {})
+        tags, exif, gps = decoded if decoded else ({}, {}, {})
         if full:
             extra["has_exif"].append(decoded is not None)
             extra["tags"].append(_named(tags, EXIF_TAG_NAMES))
+            extra["exif"].append(_named(exif, EXIF_TAG_NAMES))
             extra["gps"].append(_named(gps, GPS_TAG_NAMES))
         extra["lat_ref"].append(_ref(gps.get(1)))
         extra["lat"].append(_rationals(gps.get(2)))
@@ -308,5 +307,8 @@ def with_gps_fields(df: DataFrame) -> DataFrame:
 
 
 def with_exif(df: DataFrame) -> DataFrame:
-    """Replace ``content`` by has_exif, the tag map, the GPS tag map and the raw GPS fields."""
+    """Replace ``content`` by has_exif, three maps of tags by name and the raw GPS fields.
+
+    ``tags`` are those of the main image, ``exif`` and ``gps`` those of its Exif and GPS directories.
+    """
     return _decode(df.withColumn("content", exif_segment_bytes("content")), full=True)

@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from trellis.functions.sampling import SAMPLE_FRACTION, in_hash_sample
 from trellis.functions.text import trim_space
 from trellis.operators.lookup import last_wins
-from trellis.session import join_path, run_folder
+from trellis.session import join_path, run_folder, table_folder
 from trellis.sources.sinks import read_delimited, stage_table, write_delimited, write_key_value
 from trellis.sources.tables import PATENT_FIELDS, CITATION_FIELDS, read_table
+from trellis.sources.versions import publish
 
 PATENT_COLUMNS = [f.name for f in PATENT_FIELDS.fields]
 
@@ -390,8 +391,11 @@ def same_state_percent_job(patents: DataFrame, edges: DataFrame, out_dir: str) -
 
 
 def same_state_fraction_job(patents: DataFrame, edges: DataFrame, stage_dir: str, out_dir: str) -> DataFrame:
-    """The two-stage fraction job: stage enriched edges, then group and write ``state<TAB>fraction``."""
-    staged = stage_table(enrich_citation_edges(patents, edges), stage_dir)
+    """The two-stage fraction job: store enriched edges, then group them and write ``state<TAB>fraction``.
+
+    The edges become the current version of the table ``stage_dir``, in place of an earlier run's.
+    """
+    staged = publish(enrich_citation_edges(patents, edges), stage_dir)
     result = fraction_from_enriched(staged)
     write_key_value(result, "state", "fraction", out_dir)
     return result
@@ -437,7 +441,7 @@ def run_same_state_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_same_state_fraction(spark: SparkSession, folder: str) -> DataFrame:
     work = run_folder(spark, "same_state_fraction")
-    return same_state_fraction_job(*_inputs(spark, folder), join_path(work, "enriched"), join_path(work, "fraction"))
+    return same_state_fraction_job(*_inputs(spark, folder), table_folder(spark, "enriched_citations"), join_path(work, "fraction"))
 
 
 def run_same_state_fraction_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -468,8 +472,7 @@ def run_us_patents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_enrich_citation_edges(spark: SparkSession, folder: str) -> DataFrame:
-    return stage_table(enrich_citation_edges(*_inputs(spark, folder)),
-                       join_path(run_folder(spark, "enrich_citation_edges"), "enriched"))
+    return publish(enrich_citation_edges(*_inputs(spark, folder)), table_folder(spark, "enriched_citations"))
 
 
 def run_state_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -231,12 +231,12 @@ def photo_geotags(uploads: DataFrame) -> DataFrame:
 
 
 def extract_exif(uploads: DataFrame) -> DataFrame:
-    """Per message: format, whether EXIF was readable, all tags by name, GPS tags nested."""
+    """Per message: format, whether EXIF was readable, and all tags by name: main image, Exif and GPS directory."""
     keys = message_key(uploads)
     decoded = (with_exif(uploads.select(*{"seq": 0, **dict.fromkeys(keys)}, content_digest("content").alias("digest"),
                                         image_format("content").alias("format"), "content"))
                .dropDuplicates(keys))
-    return decoded.select("seq", "digest", "format", "has_exif", "tags", "gps")
+    return decoded.select("seq", "digest", "format", "has_exif", "tags", "exif", "gps")
 
 
 def photo_catalogue(uploads: DataFrame, reads: DataFrame) -> DataFrame:
@@ -315,24 +315,6 @@ def recognize_photos(photos: DataFrame, recognizer: Recognizer) -> DataFrame:
     return keyed.mapInArrow(run, out).groupBy("digest").agg(F.min("payload").alias("payload"))
 
 
-def recorded_recognitions(uploads: DataFrame, reads: DataFrame) -> DataFrame:
-    """The recognizer output already recorded for each distinct image content.
-
-    Identical bytes get identical output, so the read of any message with the
-    content stands for all of them (the earliest one is taken). Contents never
-    read (text, PDF, empty) get a null payload. Photo bytes are read once.
-    """
-    photos = (uploads.select("seq", content_digest("content").alias("digest"),
-                             image_format("content").alias("format"))
-              .distinct())
-    payloads = reads.where(F.col("payload").isNotNull()).select("seq", "payload").distinct()
-    read_seq = F.when(F.col("payload").isNotNull(), F.col("seq"))
-    return (photos.join(payloads, "seq", "left")
-            .groupBy("digest")
-            .agg(F.max("format").alias("format"), F.min_by("payload", read_seq).alias("payload"))
-            .select("digest", "format", "payload"))
-
-
 def recorded_plate_output(uploads: DataFrame, reads: DataFrame) -> DataFrame:
     """Per content of the accepted photos: its earliest recorded output, and whether a run is still due.
 
@@ -509,10 +491,6 @@ def run_extract_exif(spark, folder):
     return extract_exif(_uploads(spark, folder))
 
 
-def run_recognize_plates(spark, folder):
-    return recorded_recognitions(_uploads(spark, folder), _reads(spark, folder))
-
-
 def run_sanitized_name_collisions(spark, folder):
     return sanitized_name_collisions(_uploads(spark, folder))
 

@@ -53,10 +53,13 @@ def write_key_value(df: DataFrame, key: str, value: str, path: str, sort: bool =
 
 
 def read_key_value(spark: SparkSession, path: str, key: str, value: str, value_type: str) -> DataFrame:
-    """Read ``key<TAB>value`` lines back; the key is everything before the last tab."""
+    """Read ``key<TAB>value`` lines back; the key is everything before the last tab.
+
+    Keys may hold anything but a line feed.
+    """
     tail = F.substring_index("value", "\t", -1)
     head_len = F.length("value") - F.length(tail) - F.lit(1)
-    return spark.read.text(path).select(
+    return spark.read.option("lineSep", "\n").text(path).select(
         F.substring(F.col("value"), F.lit(1), head_len).alias(key),
         tail.cast(value_type).alias(value),
     )
