@@ -186,16 +186,37 @@ def test_short_lines_within_one_edit(spark):
 
 def test_mixing_meets_capped_targets(spark):
     groups = spark.createDataFrame([("a", 10, 1), ("b", 1000, 1), ("c", 0, 3), (None, 500, 2)], "g string, size long, w int")
-    found = {r["g"]: (round(r["target"], 6), round(r["rate"], 6)) for r in mixing.balanced_rates(
-        mixing.capped_targets(groups, "w", "size", 3), "size", "target").collect()}
-    assert found == {"a": (30, 3), "b": (pytest.approx(1480 / 3), pytest.approx(.493333)), "c": (0, 0),
-                     None: (pytest.approx(2960 / 3), pytest.approx(1.973333))}
+    found = {r["g"]: round(r["target"], 6) for r in mixing.capped_targets(groups, "w", "size", 3).collect()}
+    assert found == {"a": 30, "b": pytest.approx(1480 / 3), "c": 0, None: pytest.approx(2960 / 3)}
     docs = spark.createDataFrame([(i, None, i % 90, 1.7) for i in range(3000)], "id long, g string, size long, rate double")
     taken = mixing.whole_copies(docs, "id", "g", "size", "rate", 3).collect()
     assert max(r["copies"] for r in taken) <= 3
     assert sum(r["copies"] * r["size"] for r in taken) == pytest.approx(1.7 * sum(r["size"] for r in taken), rel=1e-3)
 
 
+def _balanced(spark, rows, targets, shares):
+    table = spark.createDataFrame(rows, "source string, kind string, size long")
+    goals = spark.createDataFrame([*targets.items()], "source string, target double")
+    rates = {(r["source"], r["kind"]): r["rate"] for r in mixing.balance(table, goals, shares, run_folder(spark, "t"), 3).collect()}
+    total = lambda k, key: sum(rates[row[:2]] * row[2] for row in rows if row[k] == key)
+    assert max(rates.values()) <= 3 and {s: pytest.approx(total(0, s)) for s in targets} == targets
+    return rates, {k: total(1, k) / sum(targets.values()) for k in shares}
+
+
+def test_two_sets_of_targets_are_met_at_once(spark):
+    rows = [("a", "x", 100), ("a", "y", 300), ("b", "x", 500), ("b", "y", 100), ("c", "x", 50), ("c", None, 10), (None, "y", 40)]
+    targets = {"a": 500.0, "b": 400.0, "c": 180.0, None: 20.0}  # c gives all it can
+    fair = {"x": .5, "y": .5 - 30 / 1100, None: 30 / 1100}
+    rates, found = _balanced(spark, rows, targets, fair)
+    assert found == pytest.approx(fair, abs=1e-5)
+    # Closest to the start in entropy: each kind is pulled equally in every source that is free to follow.
+    assert rates["a", "x"] / rates["a", "y"] == pytest.approx(rates["b", "x"] / rates["b", "y"])
+    _, near = _balanced(spark, rows, targets, {"x": .5, "y": .4, None: .1})  # more than there is of the last kind
+    assert near[None] == pytest.approx(30 / 1100)
+    _, most = _balanced(spark, rows, targets, {"x": .9, "y": .1, None: 0.0})
+    assert most["x"] > 0.6
+
+
 def test_quality_rules(docs, none):
     r = np.random.default_rng(0)
     table = {"symbols": np.where(np.arange(600) % 4 == 0, r.uniform(.5, 1, 600), 0), "noise": r.uniform(0, 1, 600)}

@@ -1,27 +1,41 @@
 """Mix sources to target weights: entropy balancing, then whole copies.
 
-Every word starts with weight one. Among all reweightings that give each group
-its target number of words, entropy balancing takes the one closest to the
-start in relative entropy. Its convex dual has one multiplier per group, and a
-document's rate is the exponential of its group's multiplier.
-``balanced_rates`` finds the multipliers by damped Newton steps that run inside
-Spark on the table of groups, so their number is not limited by the driver.
-
-``whole_copies`` turns rates into copies. A group is cut into blocks by a hash of
-the document, so a group with a third of all rows is spread over many tasks;
-inside a block, documents are taken from the largest to the smallest and each
-one's copies bring the running total as near to the rate as they can. What a
+Every word starts with weight one. Among all reweightings that give each group its
+target number of words, entropy balancing takes the one closest to the start in
+relative entropy. Groups may overlap: here every document belongs to a source and to
+a kind, such as its language, and both sets of targets hold at once. The convex dual
+has one multiplier per source and kind, and a document's rate is the exponential of
+the sum of its two.
+
+``balance`` minimises the dual by Newton's method. Each step sums its gradient and
+curvature over all documents in Spark. Sources do not overlap each other, so their
+part of the curvature is diagonal and stays in Spark, however many there are; what
+remains is one small system over the kinds, which the driver solves.
+
+``whole_copies`` turns rates into copies. A source is cut into blocks by a hash of
+the document, so a source with a third of all rows is spread over many tasks;
+inside a block, the documents of each rate are taken from the largest to the smallest
+and each one's copies bring the running total as near to the rates as they can. What a
 block misses is at most about half of its smallest documents.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-NEWTON_STEPS = 40
+from trellis.session import join_path
+from trellis.sources.sinks import stage_table
+
+NEWTON_STEPS = 30
+CLOSE = 1e-6
+
+# No kind is favoured or held back by more than this, as a logarithm.
+FURTHEST = 5.0
 ROWS_PER_BLOCK = 1_000
 
 
@@ -47,41 +61,98 @@ def capped_targets(groups: DataFrame, weight: str, size: str, max_repeat: float,
             .drop("_ratio", "_cap", "_level", "_found"))
 
 
-def balanced_rates(groups: DataFrame, size: str, target: str, name: str = "rate") -> DataFrame:
-    """Solve ``size * exp(multiplier) = target`` for every group by Newton steps on the dual.
+def balance(docs: DataFrame, targets: DataFrame, shares: dict, folder: str, most: float, source: str = "source",
+            kind: str = "kind", size: str = "size", target: str = "target") -> DataFrame:
+    """``(source, kind, rate)`` for every combination that occurs among ``docs``.
 
-    The dual ``size * exp(m) - target * m`` is convex with gradient
-    ``size * exp(m) - target`` and curvature ``size * exp(m)``. A step is held to
-    one, which keeps it from overshooting on the flat side. A group without size
-    or target has rate zero.
+    ``targets`` has the number of words that each source gives and ``shares`` the
+    share of all words that each kind should have. No rate is above ``most``: sources
+    whose target asks for that much of every document give it, and the others are
+    balanced around them. Source targets come first: where the kinds can't all have
+    their shares beside them, they come as near as the entropy allows.
+    Steps are stored under the new ``folder``.
     """
-    s, t = F.col(size).cast("double"), F.col(target).cast("double")
-
-    def step(m: Column, _: Column) -> Column:
-        move = (s * F.exp(m) - t) / (s * F.exp(m))
-        return m - F.greatest(F.lit(-1.0), F.least(F.lit(1.0), move))
-
-    multiplier = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), step)
-    return groups.withColumn(name, F.when((s > 0) & (t > 0), F.exp(multiplier)).otherwise(F.lit(0.0)))
-
-
-def _copies(size: np.ndarray, rate: float, most: int) -> np.ndarray:
-    """Copies of documents sorted by falling size, so that their sum follows ``rate``."""
+    kinds = sorted(shares, key=lambda k: (k is None, str(k)))
+    number = F.coalesce(*[F.when(F.col(kind).eqNullSafe(F.lit(k)), i) for i, k in enumerate(kinds)], F.lit(-1))
+    cells = docs.where(F.col(size) > 0).groupBy(source, kind).agg(F.sum(size).cast("double").alias("words"))
+    own = targets.select(F.col(source).alias("_source"), F.col(target).cast("double").alias("_target"))
+    cells = cells.join(own, F.col(source).eqNullSafe(F.col("_source"))).drop("_source")
+    whole = F.sum("words").over(Window.partitionBy(source))
+    # Sources start at the plain quotient and kinds at no change.
+    cells = stage_table(cells.select(source, kind, number.alias("k"), "words", "_target",
+                                     F.least(F.col("_target") / whole, F.lit(float(most))).alias("start")),
+                        join_path(folder, "cells"))
+    wanted = cells.groupBy(source).agg(F.first("_target").alias("t")).agg(F.sum("t")).first()[0] or 0.0
+    goal = np.array([shares[k] for k in kinds]) * wanted
+    tilt = np.zeros(len(kinds))
+    for _ in range(NEWTON_STEPS):
+        gradient, curvature = _small_system(_rates(cells, source, tilt, most), source, goal, most)
+        # Moving all kinds alike changes nothing, nor does moving one that no source can give more of.
+        step = np.clip(np.linalg.lstsq(curvature, gradient, rcond=1e-9)[0], -1, 1)
+        tilt = np.clip(tilt - step, -FURTHEST, FURTHEST)
+        if np.abs(step).max(initial=0) <= CLOSE:
+            break
+    return _rates(cells, source, tilt, most).select(source, kind, "rate")
+
+
+def _rates(cells: DataFrame, source: str, tilt: np.ndarray, most: float) -> DataFrame:
+    """Add each cell's ``rate`` for the kinds' multipliers, with each source's own set to meet its target.
+
+    Given the kinds' multipliers, a source's optimum is a quotient. Where that lifts
+    some of its kinds above ``most``, they stay there and the others make up for it.
+    """
+    table = F.array(*[F.lit(float(math.exp(t))) for t in tilt]).cast("array<double>")
+    tilted = cells.withColumn("pull", F.coalesce(F.get(table, F.col("k")), F.lit(1.0)))
+    whole = Window.partitionBy(source)
+    # Kinds reach the limit in the order of their pull; the first level that lifts no further one is the answer.
+    before = whole.orderBy(F.col("pull").desc(), "k").rowsBetween(Window.unboundedPreceding, -1)
+    full, pulled = F.col("words") * most, F.col("words") * F.col("pull")
+    left = F.col("_target") - F.coalesce(F.sum(full).over(before), F.lit(0.0))
+    level = left / (F.sum(pulled).over(whole) - F.coalesce(F.sum(pulled).over(before), F.lit(0.0)))
+    tilted = tilted.withColumn("level", level)
+    fits = F.min(F.when(F.col("level") * F.col("pull") <= most, F.struct(-F.col("pull"), "k", "level"))).over(whole)["level"]
+    return tilted.withColumn("rate", F.least(F.lit(float(most)), F.col("pull") * F.coalesce(fits, F.lit(float("inf")))))
+
+
+def _small_system(rated: DataFrame, source: str, goal: np.ndarray, most: float) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient and curvature of the dual over the kinds, with the sources' multipliers eliminated.
+
+    For kinds i and j the curvature is the words of i, if they are the same, less what
+    both have in common through their sources: words of i times words of j over all
+    words, for each source. Words at the limit don't move and bend nothing.
+    """
+    words = F.col("words") * F.col("rate")
+    moving = F.when(F.col("rate") < most * (1 - 1e-9), words).otherwise(0.0)
+    cells = rated.where("k >= 0").select(source, "k", words.alias("words"), moving.alias("moving"))
+    out, curvature = -goal, np.zeros((len(goal), len(goal)))
+    by_source = cells.groupBy(source).agg(F.sum("moving").alias("all"), F.collect_list(F.struct("k", "moving")).alias("kinds"))
+    pairs = (by_source.where("all > 0").select("all", "kinds", F.inline("kinds")).select(
+        "all", F.col("k").alias("i"), F.col("moving").alias("a"), F.inline("kinds"))
+        .groupBy("i", F.col("k").alias("j")).agg(F.sum(F.col("a") * F.col("moving") / F.col("all")).alias("v")))
+    sums = cells.groupBy(F.col("k").alias("i")).agg(F.sum("words").alias("words"), F.sum("moving").alias("moving"))
+    for row in sums.collect():
+        out[row["i"]] += row["words"]
+        curvature[row["i"], row["i"]] += row["moving"]
+    for row in pairs.collect():
+        curvature[row["i"], row["j"]] -= row["v"]
+    return out, curvature
+
+
+def _copies(size: np.ndarray, rate: np.ndarray, most: int) -> np.ndarray:
+    """Copies of documents in the given order, so that their running sum follows each one's ``rate``."""
     copies = np.zeros(len(size), np.int64)
-    low, high = int(np.floor(rate)), min(most, int(np.ceil(rate)))
+    low, high = np.floor(rate).astype(int), np.minimum(most, np.ceil(rate)).astype(int)
     owed = 0.0
     for i, s in enumerate(size):
         if s:
-            owed += rate * s
-            copies[i] = min(high, max(low, round(owed / s)))
+            owed += rate[i] * s
+            copies[i] = min(high[i], max(low[i], round(owed / s)))
             owed -= copies[i] * s
-    # Once sizes have fallen, what is still owed goes to the smallest documents that fit it.
-    for i in range(len(size) - 1, -1, -1):
+    # What is still owed in the end goes to the smallest documents that fit it.
+    for i in np.argsort(size, kind="stable")[np.count_nonzero(size == 0):]:
         s = size[i]
-        if not s or abs(owed) * 2 <= s:
-            if s:
-                break
-            continue
+        if abs(owed) * 2 <= s:
+            break
         change = int(np.clip(round(owed / s), -copies[i], most - copies[i]))
         copies[i] += change
         owed -= change * s
@@ -92,8 +163,9 @@ def whole_copies(docs: DataFrame, key: str, group: str, size: str, rate: str, ma
                  name: str = "copies") -> DataFrame:
     """Add how many whole copies of each document the mix takes, 0 to ``max_copies``.
 
-    ``group`` may be null, which is a group of its own. Equal inputs give equal
-    copies on every run; documents without words get none.
+    ``group`` may be null, which is a group of its own. Documents of one rate are
+    taken together, so that kinds with a rate of their own keep their shares. Equal
+    inputs give equal copies on every run; documents without words get none.
     """
     count = F.count(F.lit(1)).alias("_rows")
     blocks = docs.groupBy(F.col(group).alias("_group")).agg(count)
@@ -103,8 +175,8 @@ def whole_copies(docs: DataFrame, key: str, group: str, size: str, rate: str, ma
     schema = docs.select("*", F.lit(0).cast("long").alias(name)).schema
 
     def take(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values([size, key], ascending=[False, True], kind="stable", ignore_index=True)
-        rows[name] = _copies(rows[size].to_numpy(), float(rows[rate].iloc[0]), max_copies)
+        rows = rows.sort_values([rate, size, key], ascending=[True, False, True], kind="stable", ignore_index=True)
+        rows[name] = _copies(rows[size].to_numpy(), rows[rate].to_numpy(float), max_copies)
         return rows.drop(columns="_block")
 
     return blocked.groupBy(group, "_block").applyInPandas(take, schema)
