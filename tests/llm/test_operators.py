@@ -12,6 +12,7 @@ from trellis.llm import (
     decontaminate, language_id, line_dedup, mixing, near_dedup, quality_rules, secret_scan, token_codec, token_counts,
     toxicity,
 )
+from trellis.operators.components import connected_components
 from trellis.session import run_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, node int, stats int"
@@ -55,6 +56,19 @@ def test_large_groups_are_branched_and_cut(spark, monkeypatch):
     assert [r["component_id"] for r in found.select("component_id").distinct().collect()] == [0]
 
 
+def test_families_apart_in_one_large_group(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "SETS_PER_BLOCK", 6)
+    # Each text shares 90 % with the next, so ends of a chain are linked only through all between them.
+    chains = [words(seed, 400).split() for seed in (11, 12)]
+    texts = {100 * c + i: " ".join(w[8 * i:8 * i + 200]) for c, w in enumerate(chains) for i in range(24)}
+    docs = spark.createDataFrame([*texts.items(), (500, words(13, 200))], "doc_id long, text string")
+    ids = [*texts, 500]
+    together = spark.createDataFrame([(i, 0) for i in ids], "id long, component long")
+    links = near_dedup.confirm(docs, together, 85, run_folder(spark, "t"))
+    found = {r["id"]: r["component"] for r in connected_components(links, run_folder(spark, "t")).collect()}
+    assert found == {i: i // 100 * 100 for i in texts}
+
+
 def test_passages_exact_and_near(spark, docs, none, texts):
     own = texts[4].split()
     near = own[20:25] + ["inserted"] + own[25:30]

@@ -19,7 +19,9 @@ the Jaccard similarity of their sets reaches a threshold.
 Comparisons walk a group breadth first: a document that has been linked is not
 compared with the ones found before it. That yields one link per document
 instead of all pairs, and the same components. A group beyond a task's share is
-cut into blocks, and every pair of blocks is a task of its own.
+cut into blocks, and each block meets a few members of the whole group, which
+connects the blocks of near copies. Only members that are still apart from the
+group's largest component then meet all the others (``link_groups``).
 """
 
 from __future__ import annotations
@@ -49,6 +51,8 @@ NODE_LIMIT = 2_000
 SETS_PER_BLOCK = 400
 # Four standard deviations of a 128-token estimate at similarity 0.85.
 MARGIN = 0.13
+# About how many members of a large group each of its blocks meets.
+PIVOTS = 8
 
 _U = np.uint64
 # Where a token whose own range is empty looks for another one, in order.
@@ -160,6 +164,40 @@ def in_blocks(groups: DataFrame, group: str, limit: int, member: str = "doc_id")
                              ).drop("_own", "_other", "rows", group)
 
 
+def link_groups(groups: DataFrame, limit: int, compare: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    """Links ``(a, b)`` that connect the members of each group as comparing all pairs would.
+
+    ``groups`` has one row ``(group, doc_id, rows)`` per member, ``rows`` being the
+    group's size; ``compare`` turns ``(task, doc_id)`` rows into the links inside each
+    task. Near copies of one text cost time in proportion to their number. A pair of
+    members in one component needs no link of its own, so after the first comparison
+    only pairs with a member outside the group's largest component are left.
+    """
+    blocks = F.ceil(F.col("rows") / limit).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    pivot = (blocks > 1) & (F.pmod(F.xxhash64("doc_id", F.lit("pivot")), F.col("rows")) < PIVOTS)
+    every = lambda n: F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
+    met = groups.select("group", "doc_id", F.explode(F.when(pivot, every(blocks)).otherwise(F.array(own))).alias("i"))
+    links = stage_table(compare(met.select(F.xxhash64("group", "i").alias("task"), "doc_id")), join_path(folder, "links-0"))
+    large = groups.where(blocks > 1)
+    if large.isEmpty():
+        return links
+    found = connected_components(links, join_path(folder, "linked")).withColumnRenamed("id", "doc_id")
+    large = large.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    sizes = large.groupBy("group", "component").agg(F.count(F.lit(1)).alias("n"))
+    main = sizes.groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                                      (F.sum("n") - F.max("n")).alias("others")).where("others > 0")
+    apart = stage_table(large.join(main, "group"), join_path(folder, "apart"))
+    if apart.isEmpty():
+        return links
+    shares = F.ceil(F.col("others") / limit).cast("int")
+    other = F.pmod(F.xxhash64("doc_id", F.lit("other")), shares).cast("int")
+    as_any = apart.select("group", "doc_id", own.alias("i"), F.explode(every(shares)).alias("j"))
+    as_other = apart.where("component != main").select("group", "doc_id", F.explode(every(blocks)).alias("i"), other.alias("j"))
+    met = as_any.union(as_other).select(F.xxhash64("group", "i", "j").alias("task"), "doc_id").distinct()
+    return links.union(stage_table(compare(met), join_path(folder, "links-1")))
+
+
 def forest(count: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
     """Links that connect 0..count-1 like all similar pairs would, found breadth first."""
     links, left = [], np.arange(count)
@@ -202,7 +240,7 @@ def _link_tasks(rows: DataFrame, data: str, link: Callable[[list[bytes]], list[t
     return ordered.mapInArrow(run, schema)
 
 
-def compare_nodes(nodes: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+def compare_nodes(nodes: DataFrame, sketches: DataFrame, threshold: float, folder: str) -> DataFrame:
     """Links ``(a, b)`` between documents of a node whose tokens agree often enough."""
     least = (threshold - MARGIN) * TOKENS
 
@@ -210,17 +248,18 @@ def compare_nodes(nodes: DataFrame, sketches: DataFrame, threshold: float) -> Da
         tokens = np.frombuffer(b"".join(values), "<u2").reshape(-1, TOKENS)
         return forest(len(tokens), lambda at, left: (tokens[left] == tokens[at]).sum(axis=1) >= least)
 
-    spread = in_blocks(nodes, "node", NODE_LIMIT)
-    return _link_tasks(spread.join(sketches.select("doc_id", "tokens"), "doc_id"), "tokens", link).distinct()
+    def compare(members: DataFrame) -> DataFrame:
+        return _link_tasks(members.join(sketches.select("doc_id", "tokens"), "doc_id"), "tokens", link).distinct()
+
+    return link_groups(nodes.withColumnRenamed("node", "group"), NODE_LIMIT, compare, folder)
 
 
-def confirm(docs: DataFrame, groups: DataFrame, percent: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+def confirm(docs: DataFrame, groups: DataFrame, percent: int, folder: str, key: str = "doc_id",
+            text: str = "text") -> DataFrame:
     """Links ``(a, b)`` inside each ``(id, component)`` group that hold on the full shingle sets."""
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("rows"))
-    members = in_blocks(groups.join(sizes, "component"), "component", SETS_PER_BLOCK, "id")
-    tasks = members.groupBy("id").agg(F.collect_set("task").alias("tasks"))
+    members = groups.join(sizes, "component").select(F.col("component").alias("group"), F.col("id").alias("doc_id"), "rows")
     texts = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
-    wanted = texts.join(tasks.hint("shuffle_hash"), F.col("doc_id") == F.col("id")).drop("id")
     schema = T.StructType([texts.schema["doc_id"], T.StructField("tasks", T.ArrayType(T.LongType())),
                            T.StructField("shingles", T.BinaryType())])
     arrow = to_arrow_schema(schema)
@@ -244,9 +283,12 @@ def confirm(docs: DataFrame, groups: DataFrame, percent: int, key: str = "doc_id
 
         return forest(len(values), similar)
 
-    sets = wanted.select("doc_id", "tasks", "text").mapInArrow(run, schema)
-    spread = sets.select("doc_id", F.explode("tasks").alias("task"), "shingles")
-    return _link_tasks(spread, "shingles", link).distinct()
+    def compare(met: DataFrame) -> DataFrame:
+        tasks = met.groupBy("doc_id").agg(F.collect_set("task").alias("tasks"))
+        sets = texts.join(tasks, "doc_id").select("doc_id", "tasks", "text").mapInArrow(run, schema)
+        return _link_tasks(sets.select("doc_id", F.explode("tasks").alias("task"), "shingles"), "shingles", link).distinct()
+
+    return link_groups(members, SETS_PER_BLOCK, compare, folder)
 
 
 def near_duplicates(docs: DataFrame, folder: str, percent: int = 80, key: str = "doc_id",
@@ -264,9 +306,9 @@ def near_duplicates(docs: DataFrame, folder: str, percent: int = 80, key: str =
                           join_path(folder, "classes"))
     first = filled.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     first = first.select("doc_id", "tokens")
-    close = compare_nodes(_nodes(first, folder), first, percent / 100)
+    close = compare_nodes(_nodes(first, folder), first, percent / 100, join_path(folder, "near"))
     groups = stage_table(connected_components(close, join_path(folder, "candidates")), join_path(folder, "groups"))
-    links = confirm(docs, groups, percent, key, text)
+    links = confirm(docs, groups, percent, join_path(folder, "full"), key, text)
     components = connected_components(links, join_path(folder, "confirmed"))
     named = classes.join(components, F.col("first_id") == F.col("id"), "left").select(
         "set_digest", F.coalesce("component", "first_id").alias("component_id"))
