@@ -44,11 +44,11 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source gets its share of words."""
+    names = [free_name(docs, n) for n in ("mixed_id", "mixed_copies", "copy")]
     copies = jobs.mix_sources(docs).where("copies > 0").select(
-        F.col("doc_id").alias("_doc"), F.sequence(F.lit(1).cast("long"), "copies").alias("_copies"))
-    copy = free_name(docs, "copy")
-    chosen = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_doc")))
-    return chosen.select("*", F.explode("_copies").alias(copy)).select(docs.columns)
+        F.col("doc_id").alias(names[0]), F.sequence(F.lit(1).cast("long"), "copies").alias(names[1]))
+    chosen = docs.join(copies, F.col("doc_id").eqNullSafe(F.col(names[0])))
+    return chosen.select("*", F.explode(names[1]).alias(names[2])).select(docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
