@@ -21,8 +21,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from trellis.llm.textops import SLICE_BYTES, text_slices
 
-# Words a worker remembers before it starts afresh; about 200 MB.
-REMEMBERED_WORDS = 1_000_000
+# Words a worker remembers before it starts afresh; about 100 MB.
+REMEMBERED_WORDS = 400_000
 
 MARKS = b"!#$%&*,.:;?|"
 
@@ -147,7 +147,7 @@ def tokenize(docs: DataFrame, key: str, tokenizer_path: str, end_id: int | None
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(definition.value)
         end = b"" if end_id is None else end_id.to_bytes(encoder.width, "little")
-        for piece in text_slices(batches, max_bytes=4 * SLICE_BYTES):
+        for piece in text_slices(batches, max_bytes=2 * SLICE_BYTES):
             texts = [t or "" for t in piece.column("text").to_pylist()]
             ids = pa.array([x + end for x in encoder.encode(texts)], pa.binary())
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), ids.cast(arrow.field("ids").type)], schema=arrow)
