@@ -285,7 +285,8 @@ def confirm(docs: DataFrame, groups: DataFrame, percent: int, folder: str, key:
 
     def compare(met: DataFrame) -> DataFrame:
         tasks = met.groupBy("doc_id").agg(F.collect_set("task").alias("tasks"))
-        sets = texts.join(tasks, "doc_id").select("doc_id", "tasks", "text").mapInArrow(run, schema)
+        # Hashing the short task lists spares sorting whole texts.
+        sets = texts.join(tasks.hint("shuffle_hash"), "doc_id").select("doc_id", "tasks", "text").mapInArrow(run, schema)
         return _link_tasks(sets.select("doc_id", F.explode("tasks").alias("task"), "shingles"), "shingles", link).distinct()
 
     return link_groups(members, SETS_PER_BLOCK, compare, folder)
