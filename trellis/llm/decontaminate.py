@@ -49,11 +49,10 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches, max_bytes=SEGMENT_BYTES):
-            words = Words(piece.column("text"), SEPARATORS, lower=True)
-            hashes = words.hashes
+            hashes, n_words = _hashed_words(piece)
             order = np.argsort(hashes, kind="stable")
             terms, counts = np.unique(hashes[order], return_counts=True)
-            row = [piece.column("doc_id").to_pylist(), np.diff(words.first).tolist(), terms.astype("<u8").tobytes(),
+            row = [piece.column("doc_id").to_pylist(), n_words.tolist(), terms.astype("<u8").tobytes(),
                    counts.astype("<u4").tobytes(), order.astype("<u4").tobytes()]
             yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, arrow, strict=True)],
                                              schema=arrow)
@@ -61,6 +60,16 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     return docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, schema)
 
 
+def _hashed_words(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words and the number of words of each text, a small slice at a time to save memory."""
+    hashes, counts = [], []
+    for part in text_slices([texts]):
+        words = Words(part.column("text"), SEPARATORS, lower=True)
+        hashes.append(words.hashes)
+        counts.append(np.diff(words.first))
+    return np.concatenate(hashes), np.concatenate(counts)
+
+
 class Segment:
     """Postings of one segment, ready for vectorised look-ups."""
 
@@ -154,7 +163,8 @@ def _searcher(block, schema: T.StructType, slop: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_ids, tables = block.value
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
                 segment, out = Segment(row), []
                 for numbers, windows in tables:
                     which, start = segment.find(windows, slop)
