@@ -161,3 +161,22 @@ def test_photo_folder_batch_and_stream(spark, scratch):
     assert len(rows) == 4  # the rejected name is left out; same-instant files all stay
     assert all(round(r["lat"], 6) == 1.5 and r["lon"] == -2.0 for r in rows if r["lat"] is not None)
     assert sum(r["lat"] is not None for r in rows) == 3
+
+
+@pytest.fixture(scope="module")
+def split_tables(sf001, parts, tmp_path_factory):
+    """A folder of input tables in which photos and recognizer outputs are folders of several files."""
+    folder = tmp_path_factory.mktemp("split-tables")
+    _feed(parts, folder / "photo_uploads.parquet")
+    reads = pq.read_table(os.path.join(sf001, "plate_reads.parquet"))
+    os.makedirs(folder / "plate_reads.parquet")
+    for i, part in enumerate((reads.slice(0, 50), reads.slice(50))):
+        pq.write_table(part, folder / "plate_reads.parquet" / f"part-{i}.parquet")
+    return str(folder)
+
+
+def test_fan_out_reads_tables_of_several_files(spark, sf001, split_tables):
+    found = SP.run_stream_fan_out(spark, split_tables).collect()
+    accepted = P.accepted_uploads(read_table(spark, sf001, "photo_uploads")).count()
+    assert len(found) == len(SP.SUBSCRIBERS) * accepted > 0
+    rows_equal(found, SP.run_stream_fan_out(spark, sf001).collect())

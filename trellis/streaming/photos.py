@@ -35,7 +35,7 @@ from trellis.operators.lists import first_arrivals, push_if_absent
 from trellis.plans import photos as P
 from trellis.session import ensure_checkpoint_dir, join_path, run_folder
 from trellis.sources.photos import message_key
-from trellis.sources.tables import SCHEMAS, read_table
+from trellis.sources.tables import SCHEMAS, read_table, stream_table
 from trellis.sources.versions import current, note_of, publish
 
 SUBSCRIBERS = ["indexer", "geotagger"]
@@ -277,7 +277,7 @@ def run_stream_geotags(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_stream_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     work = run_folder(spark, "stream_fan_out")
-    stream_fan_out(lambda: _source(spark, folder), join_path(work, "out"), join_path(work, "checkpoint"))
+    stream_fan_out(lambda: stream_table(spark, folder, "photo_uploads"), join_path(work, "out"), join_path(work, "checkpoint"))
     return read_fan_out(spark, join_path(work, "out"))
 
 
