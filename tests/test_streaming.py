@@ -180,3 +180,9 @@ def test_fan_out_reads_tables_of_several_files(spark, sf001, split_tables):
     accepted = P.accepted_uploads(read_table(spark, sf001, "photo_uploads")).count()
     assert len(found) == len(SP.SUBSCRIBERS) * accepted > 0
     rows_equal(found, SP.run_stream_fan_out(spark, sf001).collect())
+
+
+def test_geotags_read_tables_of_several_files(spark, sf001, split_tables):
+    found = SP.run_stream_geotags(spark, split_tables).collect()
+    assert found
+    rows_equal(found, P.run_photo_geotags(spark, sf001).collect())

@@ -271,7 +271,7 @@ def run_stream_photo_sightings(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_stream_geotags(spark: SparkSession, folder: str) -> DataFrame:
     work = run_folder(spark, "stream_geotags")
-    stream_geotags(_source(spark, folder), join_path(work, "out"), join_path(work, "checkpoint"))
+    stream_geotags(stream_table(spark, folder, "photo_uploads"), join_path(work, "out"), join_path(work, "checkpoint"))
     return spark.read.parquet(join_path(work, "out")).select("seq", "digest", "lat", "lon")
 
 
