@@ -12,7 +12,7 @@ from compare import rows_equal
 from trellis.plans import photos as P
 from trellis.sources.tables import read_table
 from trellis.streaming import photos as SP
-from trellis.streaming.late_reads import read_stream, stream_late_plate_reads
+from trellis.streaming.late_reads import read_stream, run_stream_late_plate_reads, stream_late_plate_reads
 
 PARTS = 5
 
@@ -186,3 +186,9 @@ def test_geotags_read_tables_of_several_files(spark, sf001, split_tables):
     found = SP.run_stream_geotags(spark, split_tables).collect()
     assert found
     rows_equal(found, P.run_photo_geotags(spark, sf001).collect())
+
+
+def test_late_plate_reads_read_tables_of_several_files(spark, sf001, split_tables):
+    found = run_stream_late_plate_reads(spark, split_tables).collect()
+    assert found
+    rows_equal(found, P.run_photo_sightings(spark, sf001).collect())

@@ -15,10 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from trellis.functions.photos import likely_plates
 from trellis.plans import photos as P
 from trellis.session import join_path, run_folder
-from trellis.sources.tables import SCHEMAS
-from trellis.streaming.photos import UPLOADS_FILE, accepted_stream, photo_stream, run_writer
-
-READS_FILE = "plate_reads.parquet"
+from trellis.sources.tables import SCHEMAS, stream_table
+from trellis.streaming.photos import accepted_stream, run_writer
 
 
 def read_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
@@ -46,6 +44,6 @@ def stream_late_plate_reads(photos: DataFrame, reads: DataFrame, out_dir: str, c
 
 def run_stream_late_plate_reads(spark: SparkSession, folder: str) -> DataFrame:
     work = run_folder(spark, "late-plate-reads")
-    stream_late_plate_reads(photo_stream(spark, folder, UPLOADS_FILE), read_stream(spark, folder, READS_FILE),
+    stream_late_plate_reads(stream_table(spark, folder, "photo_uploads"), stream_table(spark, folder, "plate_reads"),
                             join_path(work, "out"), join_path(work, "checkpoint"))
     return spark.read.parquet(join_path(work, "out"))
