@@ -192,3 +192,11 @@ def test_late_plate_reads_read_tables_of_several_files(spark, sf001, split_table
     found = run_stream_late_plate_reads(spark, split_tables).collect()
     assert found
     rows_equal(found, P.run_photo_sightings(spark, sf001).collect())
+
+
+def test_sightings_and_indexes_read_tables_of_several_files(spark, sf001, split_tables):
+    found = SP.run_stream_photo_sightings(spark, split_tables).collect()
+    assert found
+    rows_equal(found, P.run_photo_sightings(spark, sf001).collect())
+    sightings = P.photo_sightings(read_table(spark, sf001, "photo_uploads"), read_table(spark, sf001, "plate_reads"))
+    rows_equal(SP.run_stream_index_update(spark, split_tables).collect(), P.build_indexes(sightings).collect())

@@ -255,16 +255,9 @@ def read_rejected(spark: SparkSession, out_dir: str) -> DataFrame:
 # Runners over a folder of input tables: (spark, folder) -> DataFrame
 # --------------------------------------------------------------------------
 
-UPLOADS_FILE = "photo_uploads.parquet"
-
-
-def _source(spark: SparkSession, folder: str) -> DataFrame:
-    return photo_stream(spark, folder, UPLOADS_FILE)
-
-
 def run_stream_photo_sightings(spark: SparkSession, folder: str) -> DataFrame:
     work = run_folder(spark, "stream_photo_sightings")
-    stream_photo_sightings(_source(spark, folder), read_table(spark, folder, "plate_reads"),
+    stream_photo_sightings(stream_table(spark, folder, "photo_uploads"), read_table(spark, folder, "plate_reads"),
                            join_path(work, "out"), join_path(work, "checkpoint"))
     return spark.read.parquet(join_path(work, "out")).select("seq", "name", "digest", "pos", "plate", "confidence")
 
@@ -283,13 +276,13 @@ def run_stream_fan_out(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_stream_index_update(spark: SparkSession, folder: str) -> DataFrame:
     work = run_folder(spark, "stream_index_update")
-    stream_index_updates(_source(spark, folder), read_table(spark, folder, "plate_reads"),
+    stream_index_updates(stream_table(spark, folder, "photo_uploads"), read_table(spark, folder, "plate_reads"),
                          join_path(work, "out"), join_path(work, "checkpoint"))
     return read_indexes(spark, join_path(work, "out"))
 
 
 def run_stream_photo_indexing(spark: SparkSession, folder: str) -> DataFrame:
     work = run_folder(spark, "stream_photo_indexing")
-    stream_index_updates(_source(spark, folder), read_table(spark, folder, "plate_reads"),
+    stream_index_updates(stream_table(spark, folder, "photo_uploads"), read_table(spark, folder, "plate_reads"),
                          join_path(work, "out"), join_path(work, "checkpoint"), with_side_tables=True)
     return read_indexes(spark, join_path(work, "out"), read_table(spark, folder, "stored_lists"))
