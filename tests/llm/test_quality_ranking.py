@@ -34,3 +34,14 @@ def test_odd_texts_and_missing_classes(spark, docs):
         scores = [r["score"] for r in q.score(q.text_measures(odd, ["doc_id"]), q.learn(examples), ["doc_id"]).collect()]
         assert len(scores) == 5 and all(low <= s <= high for s in scores)
     assert q.text_measures(odd.where("doc_id < 0"), ["doc_id"]).count() == 0
+
+
+def test_every_example_is_in_a_pair(spark):
+    rows = [(i % 3 > 0, i * 7919, i.to_bytes(4, "big")) for i in range(60_000)]
+    examples = spark.createDataFrame(rows, "good boolean, place long, passed binary")
+    for kinds in (examples, examples.select((~F.col("good")).alias("good"), "place", "passed")):
+        n_good = kinds.where("good").count()
+        pairs = q.make_pairs(kinds, n_good, 60_000 - n_good)
+        assert pairs.count() == 40_000
+        assert pairs.select("won").distinct().count() == n_good
+        assert pairs.select("lost").distinct().count() == 60_000 - n_good
