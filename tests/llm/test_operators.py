@@ -198,6 +198,13 @@ def test_short_lines_within_one_edit(spark):
     assert {r["doc_id"] for r in found} == {1, 2, 4, 6}
 
 
+def test_lines_keep_their_links_and_classes(spark):
+    docs = spark.createDataFrame([(1, "Tops\nalone"), (2, "Top\nTop"), (3, "To"), (4, "Tip")], "doc_id long, text string")
+    found = line_dedup.line_classes(docs, run_folder(spark, "t"), min_characters=1)
+    assert {tuple(r) for r in found.select("doc_id", "line_no", "links", "class_doc", "class_line").collect()} == {
+        (1, 0, 1, 1, 0), (1, 1, 0, 1, 1), (2, 0, 3, 1, 0), (2, 1, 3, 1, 0), (3, 0, 1, 1, 0), (4, 0, 1, 1, 0)}
+
+
 def test_mixing_meets_capped_targets(spark):
     groups = spark.createDataFrame([("a", 10, 1), ("b", 1000, 1), ("c", 0, 3), (None, 500, 2)], "g string, size long, w int")
     found = {r["g"]: round(r["target"], 6) for r in mixing.capped_targets(groups, "w", "size", 3).collect()}

@@ -182,12 +182,15 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, its lines and how many repeat an earlier line exactly or within one edit."""
+    """Per document, how many lines repeat an earlier one exactly or within one edit, and each line's class and links."""
     docs = _read(spark, folder, "documents")
-    found = line_dedup.repeated_lines(docs, run_folder(spark, "line-dedup"), min_characters=1)
+    found = line_dedup.line_classes(docs, run_folder(spark, "line-dedup"), min_characters=1)
     counts = found.groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.count(F.lit(1)).alias("n_lines"), F.count_if("copy").alias("n_copies"), F.count_if("near_copy").alias("n_near_copies"))
-    return docs.select("doc_id").join(counts, F.col("doc_id") == F.col("_doc"), "left").drop("_doc").fillna(0)
+        F.count(F.lit(1)).alias("n_lines"), F.count_if("copy").alias("n_copies"), F.count_if("near_copy").alias("n_near_copies"),
+        F.sum("links").alias("n_links"), F.array_sort(F.collect_list(F.struct("line_no", "class_doc", "class_line", "links"))).alias("lines"))
+    return docs.select("doc_id").join(counts, F.col("doc_id") == F.col("_doc"), "left").select(
+        "doc_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts.columns[1:-1]],
+        F.coalesce("lines", F.array().cast(counts.schema["lines"].dataType)).alias("lines"))
 
 
 def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from trellis.llm.near_dedup import in_blocks
 from trellis.llm.textops import text_slices
+from trellis.operators.components import connected_components
 from trellis.session import join_path
 from trellis.sources.sinks import stage_table
 
@@ -130,34 +131,43 @@ def close_pairs(lines: list[str]) -> list[tuple[int, int]]:
     return [(i, j) for i, j in sorted(pairs) if lines[i] != lines[j] and within_one_edit(lines[i], lines[j])]
 
 
-def _near_copies(groups: DataFrame) -> DataFrame:
-    """``(a, b)`` of the lines with an earlier partner, from rows of ``(task, doc_id, line_no, a, b, line)``."""
+def _links(groups: DataFrame) -> DataFrame:
+    """``(a, b)``: each earlier and later line within one edit, from rows of ``(task, doc_id, line_no, a, b, line)``."""
+    line = T.StructType([groups.schema[c] for c in ("doc_id", "line_no", "a", "b")])
+    schema = T.StructType([T.StructField("a", line), T.StructField("b", line)])
+    arrow = to_arrow_schema(schema)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def late(rows: dict) -> pa.RecordBatch:
+        def linked(rows: dict) -> pa.RecordBatch:
             rows = list(rows.values())
-            found = {max(i, j, key=lambda k: rows[k][:2]) for i, j in close_pairs([r[4] for r in rows])} if len(rows) > 1 else ()
-            return pa.RecordBatch.from_arrays([pa.array([rows[i][k] for i in found], pa.int64()) for k in (2, 3)], ["a", "b"])
+            pairs = close_pairs([r[4] for r in rows]) if len(rows) > 1 else []
+            pairs = [sorted((rows[i][:4], rows[j][:4])) for i, j in pairs]
+            ends = [[dict(zip(line.names, pair[k], strict=True)) for pair in pairs] for k in (0, 1)]
+            return pa.RecordBatch.from_arrays([pa.array(e, f.type) for e, f in zip(ends, arrow, strict=True)], schema=arrow)
 
         task, rows = None, {}
         for batch in batches:
             for t, *row in zip(*[c.to_pylist() for c in batch.columns], strict=True):
                 if t != task:
                     if len(rows) > 1:
-                        yield late(rows)
+                        yield linked(rows)
                     task, rows = t, {}
                 rows[tuple(row[2:4])] = row
-        yield late(rows)
+        yield linked(rows)
 
-    return groups.repartition("task").sortWithinPartitions("task").mapInArrow(run, "a long, b long").distinct()
+    return groups.repartition("task").sortWithinPartitions("task").mapInArrow(run, schema).distinct()
 
 
-def repeated_lines(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text",
-                   min_characters: int = MIN_CHARACTERS) -> DataFrame:
-    """``(doc_id, line_no, copy, near_copy)`` for every line of every text that is not blank.
+def line_classes(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text",
+                 min_characters: int = MIN_CHARACTERS) -> DataFrame:
+    """``(doc_id, line_no, copy, near_copy, links, class_doc, class_line)`` for every line that is not blank.
 
     ``copy`` marks lines equal to an earlier one, ``near_copy`` the first
     occurrence of a line within one edit of an earlier, different line, where both
-    have at least ``min_characters``; 1 compares all lines. Null texts have no
+    have at least ``min_characters``; 1 compares all lines. ``links`` counts the
+    different lines within one edit of the line. Lines that are equal or linked,
+    directly or through others, form a class, named by the document and number of its
+    first line. Null texts have no
     lines; documents with a null id are left out. Intermediate tables go to the
     new ``folder``.
     """
@@ -175,7 +185,19 @@ def repeated_lines(docs: DataFrame, folder: str, key: str = "doc_id", text: str
     texts = _each_line(docs, key, text, [*_LINE, T.StructField("line", T.StringType())], _with_text)
     groups = texts.join(wanted.hint("shuffle_hash"), ["doc_id", "line_no"]).select(
         F.explode("tasks").alias("task"), "doc_id", "line_no", "a", "b", "line")
-    near = stage_table(_near_copies(groups), join_path(folder, "near")).withColumn("near", F.lit(True))
+    links = stage_table(_links(groups), join_path(folder, "links"))
+    ends = links.select(F.col("a").alias("id"), F.lit(False).alias("later")).union(links.select("b", F.lit(True)))
+    linked = (ends.groupBy("id").agg(F.count(F.lit(1)).alias("links"), F.max("later").alias("later"))
+              .join(connected_components(links, join_path(folder, "classes")), "id")
+              .select("id.a", "id.b", "links", "later", "component"))
     is_first = F.struct("doc_id", "line_no") == F.col("first")
-    return lines.join(first, ["a", "b"]).join(near, ["a", "b"], "left").select(
-        "doc_id", "line_no", (~is_first).alias("copy"), (is_first & F.col("near").isNotNull()).alias("near_copy"))
+    return lines.join(first, ["a", "b"]).join(linked, ["a", "b"], "left").select(
+        "doc_id", "line_no", (~is_first).alias("copy"), (is_first & F.coalesce("later", F.lit(False))).alias("near_copy"),
+        F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("component.doc_id", "first.doc_id").alias("class_doc"),
+        F.coalesce("component.line_no", "first.line_no").alias("class_line"))
+
+
+def repeated_lines(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text",
+                   min_characters: int = MIN_CHARACTERS) -> DataFrame:
+    """``(doc_id, line_no, copy, near_copy)`` of ``line_classes``."""
+    return line_classes(docs, folder, key, text, min_characters).select("doc_id", "line_no", "copy", "near_copy")
