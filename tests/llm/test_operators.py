@@ -205,6 +205,12 @@ def test_lines_keep_their_links_and_classes(spark):
         (1, 0, 1, 1, 0), (1, 1, 0, 1, 1), (2, 0, 3, 1, 0), (2, 1, 3, 1, 0), (3, 0, 1, 1, 0), (4, 0, 1, 1, 0)}
 
 
+def test_only_likely_members_are_moved(spark):
+    docs = spark.range(20000).withColumnRenamed("id", "doc_id")
+    found = {r["doc_id"] for r in near_dedup.likely_members(docs, docs.where("doc_id % 40 = 0")).collect()}
+    assert found >= set(range(0, 20000, 40)) and len(found) < 600
+
+
 def test_mixing_meets_capped_targets(spark):
     groups = spark.createDataFrame([("a", 10, 1), ("b", 1000, 1), ("c", 0, 3), (None, 500, 2)], "g string, size long, w int")
     found = {r["g"]: round(r["target"], 6) for r in mixing.capped_targets(groups, "w", "size", 3).collect()}

@@ -27,6 +27,7 @@ group's largest component then meet all the others (``link_groups``).
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -53,6 +54,8 @@ SETS_PER_BLOCK = 400
 MARGIN = 0.13
 # About how many members of a large group each of its blocks meets.
 PIVOTS = 8
+# Size of the bitmap that picks the documents worth moving: 4 MB, whatever their number.
+FILTER_BITS = 1 << 25
 
 _U = np.uint64
 # Where a token whose own range is empty looks for another one, in order.
@@ -254,6 +257,19 @@ def compare_nodes(nodes: DataFrame, sketches: DataFrame, threshold: float, folde
     return link_groups(nodes.withColumnRenamed("node", "group"), NODE_LIMIT, compare, folder)
 
 
+def likely_members(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``wanted``, and a few others.
+
+    A bitmap of hashed ids goes to all tasks, so a join after it need not move the other rows.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marks = (wanted.select(bucket.alias("_bucket"), bit.alias("_bit")).repartition("_bucket")
+             .groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits")))
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return docs.join(F.broadcast(marks), (bucket == F.col("_bucket")) & (F.getbit(byte, (bit % 8).cast("int")) == 1), "left_semi")
+
+
 def confirm(docs: DataFrame, groups: DataFrame, percent: int, folder: str, key: str = "doc_id",
             text: str = "text") -> DataFrame:
     """Links ``(a, b)`` inside each ``(id, component)`` group that hold on the full shingle sets."""
@@ -283,10 +299,12 @@ def confirm(docs: DataFrame, groups: DataFrame, percent: int, folder: str, key:
 
         return forest(len(values), similar)
 
+    calls = itertools.count()
+
     def compare(met: DataFrame) -> DataFrame:
-        tasks = met.groupBy("doc_id").agg(F.collect_set("task").alias("tasks"))
+        tasks = stage_table(met.groupBy("doc_id").agg(F.collect_set("task").alias("tasks")), join_path(folder, f"tasks-{next(calls)}"))
         # Hashing the short task lists spares sorting whole texts.
-        sets = texts.join(tasks.hint("shuffle_hash"), "doc_id").select("doc_id", "tasks", "text").mapInArrow(run, schema)
+        sets = likely_members(texts, tasks).join(tasks.hint("shuffle_hash"), "doc_id").select("doc_id", "tasks", "text").mapInArrow(run, schema)
         return _link_tasks(sets.select("doc_id", F.explode("tasks").alias("task"), "shingles"), "shingles", link).distinct()
 
     return link_groups(members, SETS_PER_BLOCK, compare, folder)
